@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import decimal
 import math
 import os
 
@@ -25,6 +26,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
