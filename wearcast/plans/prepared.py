@@ -3,6 +3,8 @@ fixed model's scores on it."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,38 @@ from wearcast.sources.tables import read_table
 LABEL = spec.label_name(spec.DEFAULT_WINDOW)
 
 
+# Stored feature frames, reused by every query of the same session over the same input
+# files (keyed on their paths, sizes and modification times).
+_STORED: dict = {}
+
+
+def _signature(data_dir: str) -> tuple:
+    out = []
+    for name in ("telemetry", "errors", "maint", "failures", "machines"):
+        path = os.path.join(data_dir, f"{name}.parquet")
+        try:
+            st = os.stat(path)
+            out.append((name, st.st_size, st.st_mtime_ns))
+        except OSError:
+            out.append((name, None, None))
+    return tuple(out)
+
+
+def clear_stored() -> None:
+    """Forget stored frames (each is unpersisted); the next query recomputes them."""
+    for df in _STORED.values():
+        df.unpersist()
+    _STORED.clear()
+
+
 def split_features(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Feature rows (W = 336) with ``split`` from the chronological cut, stored once."""
-    frame = stable_store(feat.feature_frame(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW))
-    return sampling.chronological_split(frame, test_size)
+    """Feature rows (W = 336) with ``split`` from the chronological cut, stored once per
+    session and input."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir), test_size)
+    if key not in _STORED:
+        frame = stable_store(feat.feature_frame(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW))
+        _STORED[key] = stable_store(sampling.chronological_split(frame, test_size))
+    return _STORED[key]
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
