@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import ratio_or_zero
-from wearcast.operators.quantiles import exact_quantiles
 
 SPLIT_ORDER = ("train", "gap", "test", "all")
 UNB = Window.unboundedPreceding
@@ -60,12 +59,49 @@ def cumulative_counts(scored: DataFrame, group: str, label: str = "label", score
     d = d.join(offsets, on=[group, "_bk"], how="inner")
     run = Window.partitionBy(group, "_bk").orderBy(score).rowsBetween(UNB, 0)
     return d.select(
-        group, score, "pos", "neg", "P", "N",
+        group, score, "pos", "neg", "P", "N", "_bk",
         (F.col("_op") + F.sum("pos").over(run)).alias("cum_pos"),
         (F.col("_on") + F.sum("neg").over(run)).alias("cum_neg"),
     )
 
 
+def quantiles_from_cumulative(cum: DataFrame, group: str, score: str, probs) -> dict:
+    """Exact quantiles (linear interpolation at (n - 1) p) of the scores of each group, read
+    from the cumulative table: each wanted rank is located to its score bucket on the
+    driver (bucket bounds are a small table), then matched inside that bucket only."""
+    spark = cum.sparkSession
+    c = cum.withColumn("_le", F.col("cum_pos") + F.col("cum_neg")).withColumn(
+        "_lt", F.col("_le") - F.col("pos") - F.col("neg"))
+    bounds = c.groupBy(group, "_bk").agg(F.min("_lt").alias("lo"), F.max("_le").alias("hi"),
+                                         F.first(F.col("P") + F.col("N")).alias("n")).collect()
+    by_group: dict = {}
+    for r in bounds:
+        by_group.setdefault(r[group], []).append((r["lo"], r["hi"], r["_bk"], r["n"]))
+    wanted, plan = [], {}
+    for g, bks in by_group.items():
+        n = bks[0][3]
+        for i, p in enumerate(probs):
+            pos = (n - 1) * p
+            r0 = int(pos // 1)
+            r1 = min(r0 + 1, n - 1)
+            plan[(g, i)] = (r0, r1, pos - r0)
+            for r in {r0, r1}:
+                bk = next(b for lo, hi, b, _ in bks if lo <= r < hi)
+                wanted.append((str(g), float(bk), int(r)))
+    if not wanted:
+        return {}
+    tdf = spark.createDataFrame(sorted(set(wanted)), "_g string, _bk double, _r bigint")
+    hits = c.withColumn("_g", F.col(group).cast("string")).join(F.broadcast(tdf), on=["_g", "_bk"]) \
+        .where((F.col("_lt") <= F.col("_r")) & (F.col("_r") < F.col("_le"))) \
+        .select("_g", "_r", F.col(score).alias("v")).collect()
+    at = {(h["_g"], h["_r"]): h["v"] for h in hits}
+    out: dict = {}
+    for (g, i), (r0, r1, frac) in plan.items():
+        v0, v1 = at[(str(g), r0)], at[(str(g), r1)]
+        out.setdefault(g, [None] * len(probs))[i] = v0 + (v1 - v0) * frac if frac else v0
+    return out
+
+
 def roc_auc(cum: DataFrame, group: str = "split", score: str = "proba") -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly, ties counting half."""
     pos_above = F.col("P") - F.col("cum_pos")
@@ -177,8 +213,7 @@ def ks_best_threshold(scored: DataFrame, n_bins: int = 200, group: str = "split"
         rows = scored.groupBy(group).agg(F.percentile_approx(F.col(score), probs, 10_000).alias("q")).collect()
         cands = {r[group]: [float(v) for v in r["q"]] for r in rows}
     else:
-        res = exact_quantiles(scored, [score], probs, group_col=group)
-        cands = {g: res[(score, g)]["q"] for g in groups}
+        cands = quantiles_from_cumulative(cumulative_counts(scored, group, label, score), group, score, probs)
     edges = sorted({v for qs in cands.values() for v in qs if v is not None})
     splits = [-math.inf] + edges + [math.inf]
     b = Bucketizer(splits=splits, inputCol=score, outputCol="_bk", handleInvalid="keep").transform(scored)

@@ -97,26 +97,34 @@ def exact_quantiles(df: DataFrame, columns, probs, group_col: str | None = None,
 
 
 def _refine(df, targets, group_col, cast, result, probs):
-    aggs = []
-    for i, t in enumerate(targets):
-        v = _value(t.col, cast)
-        cond = _group_filter(group_col, t.group) & v.isNotNull()
-        lo, hi = F.lit(t.lo).cast(cast or "double"), F.lit(t.hi).cast(cast or "double")
-        aggs += [
-            F.count_if(cond & (v < lo)).alias(f"b{i}"),
-            F.count_if(cond & (v == lo)).alias(f"l{i}"),
-            F.count_if(cond & (v == hi) & (lo != hi)).alias(f"h{i}"),
-            F.collect_list(F.when(cond & (v > lo) & (v < hi), v)).alias(f"m{i}"),
-        ]
-    row = df.agg(*aggs).collect()[0]
+    """Count and gather around every bracket in one pass over (column, group, value) rows
+    joined to a broadcast table of brackets; each row meets only its own column's brackets."""
+    spark = df.sparkSession
+    vtype = cast or "double"
+    rows = [(i, t.col, None if t.group is None else str(t.group), t.lo, t.hi) for i, t in enumerate(targets)]
+    tdf = spark.createDataFrame(rows, f"_t int, _col string, _g string, _lo {vtype}, _hi {vtype}")
+    cols = sorted({t.col for t in targets})
+    gexpr = F.col(group_col).cast("string") if group_col else F.lit(None).cast("string")
+    long = df.select(gexpr.alias("_g"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), _value(c, cast).alias("_v")) for c in cols])).alias("_p"))
+    long = long.select("_g", "_p._col", "_p._v").where(F.col("_v").isNotNull())
+    j = long.join(F.broadcast(tdf), on=[long["_col"] == tdf["_col"], long["_g"].eqNullSafe(tdf["_g"])])
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    agg = j.groupBy("_t").agg(
+        F.count_if(v < lo).alias("b"), F.count_if(v == lo).alias("l"),
+        F.count_if((v == hi) & (lo != hi)).alias("h"),
+        F.collect_list(F.when((v > lo) & (v < hi), v)).alias("m"),
+    ).collect()
+    got = {r["_t"]: r for r in agg}
     failed = []
     for i, t in enumerate(targets):
-        below, at_lo, at_hi = row[f"b{i}"], row[f"l{i}"], row[f"h{i}"]
-        inner = sorted(row[f"m{i}"])
+        r = got.get(i)
+        below, at_lo, at_hi = (r["b"], r["l"], r["h"]) if r else (0, 0, 0)
+        inner = sorted(r["m"]) if r else []
         seq_len = at_lo + len(inner) + at_hi
 
-        def pick(r):
-            k = r - below
+        def pick(rank):
+            k = rank - below
             if k < 0 or k >= seq_len:
                 return None
             if k < at_lo:

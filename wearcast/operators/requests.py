@@ -23,10 +23,10 @@ BODY_SCHEMA = T.StructType([
 ])
 
 
-def parse_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
+def parse_requests(requests: DataFrame, model: LinearModel, dedupe: bool = True) -> DataFrame:
     """One row per distinct request_id with the parsed body, threshold and a rejection reason
     (null when accepted). Redelivered copies of a request count once."""
-    once = requests.dropDuplicates(["request_id"])
+    once = requests.dropDuplicates(["request_id"]) if dedupe else requests
     parsed = once.withColumn("_b", F.from_json(F.col("body"), BODY_SCHEMA,
                                                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
     thr_text = F.col("_b.threshold")

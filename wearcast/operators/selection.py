@@ -79,19 +79,17 @@ def imputed(cols, medians) -> list[Column]:
 
 
 def covariance_matrix(df: DataFrame, cols, medians) -> np.ndarray:
-    """Population covariance of the median-filled columns, from one aggregation."""
+    """Correlation matrix of the median-filled columns from MLlib's distributed Gramian
+    (one tree aggregation). VIFs depend only on correlations."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    if not cols:
+        return np.zeros((0, 0))
     x = df.select(*imputed(cols, medians))
-    p = len(cols)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    row = x.agg(*aggs).collect()[0]
-    m = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            m[i, j] = m[j, i] = row[f"c{i}_{j}"] or 0.0
-    return m
+    v = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(x).select("_v")
+    m = Correlation.corr(v, "_v", "pearson").collect()[0][0].toArray()
+    return np.nan_to_num(m, nan=0.0)
 
 
 def vif_from_covariance(cov: np.ndarray, idx) -> list[float]:
