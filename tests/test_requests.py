@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from wearcast.plans import request_queries as q
 
 
-def _python_reference(data_dir):
+def _plain_python_scores(data_dir):
     model = sorted(pq.read_table(f"{data_dir}/scoring_model.parquet").to_pylist(), key=lambda r: r["input_order"])
     seen, out = set(), {}
     for r in pq.read_table(f"{data_dir}/score_requests.parquet").to_pylist():
@@ -55,7 +55,7 @@ def _python_reference(data_dir):
 
 def test_batch_matches_python(spark, sf001, odd):
     for d in (sf001, odd):
-        exp = _python_reference(d)
+        exp = _plain_python_scores(d)
         got = {(r.request_id, r.record_no): (r.proba, r.pred, r.message) for r in q.score_request_batch(spark, d).collect()}
         assert set(got) == set(exp)
         for k, (p, pred) in exp.items():

@@ -23,7 +23,7 @@ def feature_frame(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW, sensor
 
     Besides the public columns it keeps ``_horizon_end`` (datetime `window` rows later),
     which the chronological split needs. With ``compat_counts`` the event counts are
-    doubled as the original script computes them.
+    doubled, as the legacy training computation counted them.
     """
     sfx = spec.window_suffix(window)
     label = spec.label_name(window)
@@ -146,7 +146,7 @@ def past_failure_count(timeline: DataFrame, layout: SeriesLayout = SeriesLayout(
 
 def past_failure_count_compat(timeline: DataFrame, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
     """Earlier failures, except that a machine's first row takes the total of the machine with
-    the next smaller machineID (0 for the smallest), as the original script computes it.
+    the next smaller machineID (0 for the smallest), as the legacy training computation did.
 
     The carried totals come from a one-row-per-machine table; only that small table is
     ordered globally.

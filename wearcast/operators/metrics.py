@@ -184,15 +184,19 @@ def classification_report(confusion_row: DataFrame) -> DataFrame:
     def w(a, b):
         return ratio_or_zero(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
 
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("row"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").cast("long").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1").cast("long")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"),
-                 F.col("n").cast("long")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n").cast("long")),
-        F.struct(F.lit("weighted avg"), w("p0", "p1"), w("r0", "r1"), w("f0", "f1"), F.col("n").cast("long")),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", w("p0", "p1"), w("r0", "r1"), w("f0", "f1"), F.col("n")),
     )
     return x.select(F.explode(rows).alias("r")).select("r.*")
 

@@ -98,7 +98,7 @@ def assemble_timeline(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def assemble_timeline_compat(tables: dict[str, DataFrame]) -> DataFrame:
-    """The timeline as the original training script builds it.
+    """The timeline as the legacy training computation built it (compatibility mode).
 
     Telemetry rows are kept as given (repeats, invalid values). A row whose key has k
     failure rows with d distinct labels appears k x d times, once per pair, carrying that
@@ -123,7 +123,7 @@ def assemble_timeline_compat(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def collapse_duplicate_keys(timeline: DataFrame) -> DataFrame:
-    """One row per key of an as-coded timeline, the way the exploratory notebook collapses it.
+    """One row per key of an as-coded timeline, the way the exploratory analysis collapses it.
 
     Sensors: mean of values that are neither null nor NaN (infinities kept). Counts add
     up over the key's rows, fanned-out copies included. Flag: largest. Type: smallest label.

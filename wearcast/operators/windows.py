@@ -192,7 +192,7 @@ def forward_any(col: str, horizon: int) -> Column:
 
 
 def as_coded_any(col: str, horizon: int) -> Column:
-    """The original label: 1 when any row j with max(1, i - H + 2) <= j <= i + 1 has `col` > 0.
+    """The legacy label: 1 when any row j with max(1, i - H + 2) <= j <= i + 1 has `col` > 0.
 
     A machine's first row never counts. Needs horizon - 1 rows of history and one ahead.
     """
@@ -227,33 +227,74 @@ def rolling_sensor_stats_time(timeline: DataFrame, sensors=spec.SENSORS, hours:
                               chunk_hours: int | None = None) -> DataFrame:
     """Rolling sensor statistics over the time frame (t - hours, t] of each row's machine.
 
-    Series are cut into time chunks (default four frames long) that carry one frame of
-    history, so a long series spreads over tasks; inside a chunk Spark's range frame on
-    the microsecond clock does the aggregation.
+    Time is cut into blocks one frame long, so a frame spans the tail of the previous block
+    and the head of its own. Running aggregates forward (head) and backward (tail) within
+    each block are combined as for row windows; the tail starts at the first reading after
+    t - hours, found by one running pass over readings merged with a probe at t - hours
+    for every row. Series are also cut into time chunks (default four frames) carrying one
+    frame of history, so long series spread over tasks. Linear in the rows.
     """
     frame = hours * HOUR_MICROS
     chunk = (chunk_hours or 4 * hours) * HOUR_MICROS
+    if chunk < frame:
+        raise ValueError("chunk_hours must be at least the frame length")
     sfx = spec.window_suffix(hours)
-    t = timeline.withColumn("_us", epoch_micros(F.col(T)))
+    t = timeline.select(M, T, *sensors).withColumn("_us", epoch_micros(F.col(T)))
     c = F.floor(F.col("_us") / F.lit(chunk)).cast("long")
     pos = F.col("_us") - c * F.lit(chunk)
     t = (t.withColumn("_copy", F.explode(F.filter(F.array(
             F.struct(c.alias("chunk"), F.lit(True).alias("native")),
             F.when(pos >= F.lit(chunk - frame), F.struct((c + 1).alias("chunk"), F.lit(False).alias("native")))),
             lambda v: v.isNotNull())))
-         .withColumn("_chunk", F.col("_copy.chunk")).withColumn("_native", F.col("_copy.native")).drop("_copy"))
-    rw = Window.partitionBy(M, "_chunk").orderBy("_us").rangeBetween(-(frame - 1), 0)
-    cols = []
+         .withColumn("_chunk", F.col("_copy.chunk")).withColumn("_native", F.col("_copy.native")).drop("_copy")
+         .withColumn("_tb", F.floor(F.col("_us") / F.lit(frame)).cast("long")))
+    head = Window.partitionBy(M, "_chunk", "_tb").orderBy("_us").rowsBetween(UNB, 0)
+    tail = Window.partitionBy(M, "_chunk", "_tb").orderBy(F.col("_us").desc()).rowsBetween(UNB, 0)
+    aggs = []
     for s in sensors:
         v = F.col(s)
-        cols += [F.min(v).over(rw).alias(f"{s}_min_{sfx}"), F.max(v).over(rw).alias(f"{s}_max_{sfx}"),
-                 F.avg(v).over(rw).alias(f"{s}_mean_{sfx}"),
-                 F.coalesce(F.stddev_pop(v).over(rw), F.lit(0.0)).alias(f"{s}_std_{sfx}")]
-    x = t.select(M, T, "_native", *cols).where(F.col("_native"))
+        aggs += [F.min(v).over(head).alias(f"_pmin_{s}"), F.max(v).over(head).alias(f"_pmax_{s}"),
+                 F.count(v).over(head).alias(f"_pn_{s}"), F.sum(v).over(head).alias(f"_ps_{s}"),
+                 F.var_pop(v).over(head).alias(f"_pv_{s}")]
+    x = t.select("*", *aggs)
+    taggs = []
+    for s in sensors:
+        v = F.col(s)
+        taggs += [F.min(v).over(tail).alias(f"smin_{s}"), F.max(v).over(tail).alias(f"smax_{s}"),
+                  F.count(v).over(tail).alias(f"sn_{s}"), F.sum(v).over(tail).alias(f"ss_{s}"),
+                  F.var_pop(v).over(tail).alias(f"sv_{s}")]
+    x = x.select("*", *taggs)
+    tail_cols = [f"{p}_{s}" for s in sensors for p in ("smin", "smax", "sn", "ss", "sv")]
+    data = x.select(M, "_chunk", "_us", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_key"),
+                    F.struct(F.col("_tb").alias("tb"), *tail_cols).alias("_tail"))
+    probes = x.where(F.col("_native")).select(
+        M, "_chunk", (F.col("_us") - F.lit(frame)).alias("_us"), F.lit(0).alias("_kind"),
+        F.col("_us").alias("_key"), F.lit(None).cast(data.schema["_tail"].dataType).alias("_tail"))
+    # Descending time, probes before readings at equal time: the last reading seen before a
+    # probe is the earliest one strictly after t - hours.
+    seek = Window.partitionBy(M, "_chunk").orderBy(F.col("_us").desc(), F.col("_kind")).rowsBetween(UNB, -1)
+    found = data.unionByName(probes).select(
+        M, "_chunk", "_kind", "_key", F.last("_tail", ignorenulls=True).over(seek).alias("_j"))
+    found = found.where(F.col("_kind") == 0).select(M, "_chunk", F.col("_key").alias("_us"), "_j")
+    y = x.where(F.col("_native")).drop(*tail_cols).join(found, on=[M, "_chunk", "_us"], how="left")
+    use = F.col("_j").isNotNull() & (F.col("_j.tb") == F.col("_tb") - 1)
     out = [F.col(M), F.col(T)]
     for s in sensors:
-        mean, std = F.col(f"{s}_mean_{sfx}"), F.col(f"{s}_std_{sfx}")
-        out += [F.col(f"{s}_min_{sfx}"), F.col(f"{s}_max_{sfx}"), mean, std,
-                (F.col(f"{s}_max_{sfx}") - F.col(f"{s}_min_{sfx}")).alias(f"{s}_range_{sfx}"),
+        pn = F.col(f"_pn_{s}")
+        jn = F.when(use, F.col(f"_j.sn_{s}")).otherwise(F.lit(0))
+        ps = F.coalesce(F.col(f"_ps_{s}"), F.lit(0.0))
+        js = F.when(use, F.coalesce(F.col(f"_j.ss_{s}"), F.lit(0.0))).otherwise(F.lit(0.0))
+        n = pn + jn
+        mean_p, mean_j = F.try_divide(ps, pn.cast("double")), F.try_divide(js, jn.cast("double"))
+        m2 = (F.coalesce(F.col(f"_pv_{s}") * pn, F.lit(0.0))
+              + F.when(jn > 0, F.coalesce(F.col(f"_j.sv_{s}") * jn, F.lit(0.0))).otherwise(F.lit(0.0))
+              + F.when((pn > 0) & (jn > 0), (mean_j - mean_p) * (mean_j - mean_p) * pn * jn / n)
+              .otherwise(F.lit(0.0)))
+        mn = F.least(F.col(f"_pmin_{s}"), F.when(use, F.col(f"_j.smin_{s}")))
+        mx = F.greatest(F.col(f"_pmax_{s}"), F.when(use, F.col(f"_j.smax_{s}")))
+        mean = F.when(n > 0, (ps + js) / n)
+        std = F.when(n > 0, F.sqrt(F.greatest(m2 / n, F.lit(0.0)))).otherwise(F.lit(0.0))
+        out += [mn.alias(f"{s}_min_{sfx}"), mx.alias(f"{s}_max_{sfx}"), mean.alias(f"{s}_mean_{sfx}"),
+                std.alias(f"{s}_std_{sfx}"), (mx - mn).alias(f"{s}_range_{sfx}"),
                 F.when(F.abs(mean) > F.lit(1e-8), std / mean).otherwise(F.lit(0.0)).alias(f"{s}_rstd_{sfx}")]
-    return x.select(*out)
+    return y.select(*out)

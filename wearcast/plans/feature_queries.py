@@ -187,3 +187,15 @@ WITH x AS (SELECT {', '.join(f'{_forward_sql(h)} AS f{h}, {_coded_sql(h)} AS c{h
 """ + " UNION ALL ".join(
     f"SELECT {h} AS horizon, CAST(count(*) AS BIGINT) AS n_rows, avg(f{h}) AS share_forward, "
     f"avg(c{h}) AS share_as_coded FROM x" for h in (24, 168, 336))
+
+
+def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str, window: int = spec.DEFAULT_WINDOW) -> None:
+    """Write the feature table as Parquet and its ordered feature list as JSON beside it."""
+    import json
+    import os
+
+    table = feat.build_feature_table(assemble_timeline(spark, data_dir), window)
+    table.write.mode("overwrite").parquet(os.path.join(out_dir, "features"))
+    names = json.dumps({"features": spec.feature_names(window), "label": spec.label_name(window)})
+    spark.createDataFrame([(names,)], "value string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(out_dir, "feature_list"))

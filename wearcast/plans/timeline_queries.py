@@ -215,3 +215,16 @@ TIME_SPAN_SQL = " UNION ALL ".join(
     f"CAST(count(*) FILTER (WHERE datetime IS NULL) AS BIGINT) AS n_bad_datetime FROM {t}"
     for t in ("telemetry", "errors", "maint", "failures")
 )
+
+
+def run_timeline_job(spark: SparkSession, data_dir: str, out_dir: str, strict_ranges: bool = False) -> None:
+    """Check the inputs, then write the timeline, the rows quarantined for a bad datetime
+    (tagged with their table), the null-datetime report and the guard-range report."""
+    import os
+
+    tables = _tables(spark, data_dir)
+    ranges = quality.check_sensor_ranges(tables["telemetry"], strict=strict_ranges)
+    ranges.write.mode("overwrite").parquet(os.path.join(out_dir, "sensor_range_violations"))
+    quality.null_timestamp_rows(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "null_timestamp_rows"))
+    quality.quarantine_bad_timestamps(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    timeline.assemble_timeline(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "timeline"))
