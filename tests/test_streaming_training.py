@@ -84,14 +84,14 @@ def test_fit_meets_optimality_conditions(spark, sf001, penalty):
     prep = model_queries.fit_preprocessing(train, s.selected)
     x = train.select(prep.inputs().alias("features"), LABEL).persist()
     w = mdl.weight_column(x, LABEL)
-    m = mdl.fit_logistic(x, "features", LABEL, w, C=1.0, penalty=penalty, tol=1e-10)
+    m = mdl.fit_logistic(x, "features", LABEL, w, C=1.0, penalty=penalty)
     g = mdl.weighted_gradient(x, "features", LABEL, w, m, len(s.selected))
-    assert abs(g[0]) < 1e-3
+    assert abs(g[0]) < 1e-4
     for j, b in enumerate(m.coefficients):
         gj = g[j + 1]
         if penalty == "l2":
-            assert abs(gj + b) < 1e-3
+            assert abs(gj + b) < 1e-4
         elif b != 0:
-            assert abs(gj + (1 if b > 0 else -1)) < 1e-3
+            assert abs(gj + (1 if b > 0 else -1)) < 1e-4
         else:
-            assert abs(gj) <= 1 + 1e-3
+            assert abs(gj) <= 1 + 1e-4
