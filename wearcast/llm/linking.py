@@ -62,7 +62,7 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     pairs (a, b), a < b, and returns those that are links.  Two passes find the same
     components as a check of every pair within each bucket:
 
-    1. each member is checked against its bucket's smallest id; links merge components;
+    1. each member is checked against one hub of its bucket; links merge components;
     2. only buckets that still hold several components are looked at again, and only
        pairs from different components are checked.
 
@@ -70,11 +70,15 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     link are absent from the result.
     """
     bucket = Window.partitionBy("bucket")
-    shared = stable_store(members.select("bucket", "id", F.min("id").over(bucket).alias("first"),
-                                         F.max("id").over(bucket).alias("last"))
-                          .where("first < last").drop("last"))
-    tried = stable_store(shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-                         .distinct())
+    shared = stable_store(members.select("bucket", "id", F.count("*").over(bucket).alias("n")).where("n > 1"))
+    # A text that others were made from shares more than they do with each other, so the
+    # hub of a bucket is the member that meets most rows over all its buckets.
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    ranked = shared.join(met, "id")
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("low"))).alias("top"))
+    hub = -F.col("top.low")
+    tried = stable_store(shared.join(hubs, "bucket").where(F.col("id") != hub)
+                         .select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct())
     links = stable_store(verify(tried))
     components = stable_store(connected_components(links))
 

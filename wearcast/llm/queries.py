@@ -7,10 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import bpe, decontamination, language_id, line_dedup, ngram_join
+from wearcast.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    ngram_join,
+    pii,
+    quality,
+    token_shards,
+)
+from wearcast.operators.common import stable_store
 
 # One in this many documents is held out of training, by a checksum of its id.
 HOLD_OUT = 5
+# Key of the training order.
+ORDER_KEY = 2024
+# A document counts as good from this estimated chance on.
+GOOD_FROM = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +63,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents alike to 0.9 or more in three-word shingles."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"), words=3, similarity="0.9")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(slot, shard, place, doc_ids, n_tokens, tokens): all documents as token sequences in training order."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS)
+    sequences = token_shards.token_sequences(_table(spark, data_dir, "documents"), ranks)
+    return token_shards.in_training_order(sequences, ORDER_KEY)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vec_id, n_links, component_id, kept): groups of vectors of one label with a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document: counts, digest and list of the personal data found in its text."""
+    return pii.span_summary(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, line, license_id): every document that is, or holds on a line, a known licence text."""
+    return licenses.scan_documents(_table(spark, data_dir, "documents"), licenses.known_notices(spark))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted): the quality of every document, learned from the others' labels."""
+    stats = stable_store(quality.with_statistics(_table(spark, data_dir, "documents"))
+                         .withColumn("held_out", _held_out()))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.fit(stats.where(~F.col("held_out")).join(labels, "doc_id"))
+    return quality.score(stats, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
