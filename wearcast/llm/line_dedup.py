@@ -25,10 +25,9 @@ STRIDE = 8
 
 
 def _mask(i: int) -> int:
-    """Bits to flip for the i-th order: the leading ones differ, the others are spread."""
-    total = BANDS * ROWS
-    value = (i * (1 << 64) // total) ^ (i * 0x9E3779B97F4A7C15 % (1 << 58))
-    return value - (1 << 64) if value >= 1 << 63 else value
+    """Bits to flip for the i-th order, as a signed 32-bit number: the leading ones differ, the others are spread."""
+    value = (i * (1 << 32) // (BANDS * ROWS)) ^ (i * 0x9E3779B9 % (1 << 26))
+    return value - (1 << 32) if value >= 1 << 31 else value
 
 
 def _normal(line: Column) -> Column:
@@ -45,13 +44,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.when(F.col("line").isNotNull(), F.xxhash64("line")))
 
 
-def _signatures(distinct: DataFrame) -> DataFrame:
-    """(bucket, id) for each band of each distinct line."""
-    pieces = distinct.select("line_id", F.explode(F.regexp_extract_all(
-        "line", F.lit(f"(?s)(?=(.{{1,{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1))).alias("piece"))
-    hashes = pieces.select("line_id", *[
-        F.when(F.length("piece") >= i + SHINGLE, F.xxhash64(F.substring("piece", i + 1, SHINGLE))).alias(f"h{i}")
-        for i in range(STRIDE)])
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(bucket, id) for each band of each distinct line.
+
+    A line is cut into pieces of STRIDE shingles, so that one row stands for many of them.
+    The smallest hashes are combined within each task first: texts are not shuffled, and a
+    very common line costs one row for each task.
+    """
+    pieces = lines.select("line_id", F.explode(F.regexp_extract_all(
+        "line", F.lit(f"(?s)(?=(.{{1,{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1))).alias("piece")).where(
+        F.length("piece") >= SHINGLE)
+    # The last piece may hold fewer shingles; its first one then stands in for those missing.
+    shingle = lambda i: F.when(F.length("piece") >= i + SHINGLE, F.substring("piece", i + 1, SHINGLE)).otherwise(
+        F.substring("piece", 1, SHINGLE))
+    hashes = pieces.select("line_id", *[F.hash(shingle(i)).alias(f"h{i}") for i in range(STRIDE)])
     smallest = hashes.groupBy("line_id").agg(*[
         F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(_mask(k))) for i in range(STRIDE)])).alias(f"m{k}")
         for k in range(BANDS * ROWS)])
@@ -62,7 +68,6 @@ def _signatures(distinct: DataFrame) -> DataFrame:
 def line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(line_id, group_id) for distinct lines linked to another distinct line."""
     lines = _lines(docs).where("line_id is not null").select("line_id", "line")
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stable_store(pairs)
@@ -75,7 +80,7 @@ def line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         common = F.size(F.array_intersect("left", "right"))
         return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
 
-    return link_through_buckets(_signatures(distinct), verify).toDF("line_id", "group_id")
+    return link_through_buckets(_signatures(lines), verify).toDF("line_id", "group_id")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

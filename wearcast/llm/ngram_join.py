@@ -86,24 +86,34 @@ def shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
             yield np.unique(part)
 
 
-def _profiles(words: int, similarity: Fraction, with_signatures: bool = True):
+def _profiles(words: int):
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = list(shingle_sets(frame["text"], words))
             yield pd.DataFrame({
                 "id": frame["id"], "n_shingles": [len(s) for s in sets],
                 "key_1": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "key_2": [int((mix(s ^ GOLDEN) * MIX_1).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "signatures": [signatures(s, similarity).view(np.int64) if len(s) else None for s in sets]})
+                "key_2": [int((mix(s ^ GOLDEN) * MIX_1).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
     return profile
 
 
-def _sets(words: int):
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _buckets(words: int, similarity: Fraction):
+    def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"],
-                                "elements": [s.view(np.int64) for s in shingle_sets(frame["text"], words)]})
-    return sets
+            yield pd.DataFrame({"id": frame["id"], "buckets": [
+                signatures(s, similarity).view(np.int64) for s in shingle_sets(frame["text"], words)]})
+    return buckets
+
+
+def _alike(words: int, similarity: Fraction):
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        """Whether the shingle sets of two texts are alike enough, decided in whole numbers."""
+        common = [len(np.intersect1d(a, b, assume_unique=True)) * (similarity.numerator + similarity.denominator)
+                  >= similarity.numerator * (len(a) + len(b))
+                  for a, b in zip(shingle_sets(left, words), shingle_sets(right, words), strict=True)]
+        return pd.Series(common, dtype=bool)
+    return alike
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
@@ -119,27 +129,24 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
     """
     share = Fraction(similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = stable_store(texts.mapInPandas(
-        _profiles(words, share), "id long, n_shingles long, key_1 long, key_2 long, signatures array<long>"))
+    profiles = stable_store(texts.mapInPandas(_profiles(words), "id long, n_shingles long, key_1 long, key_2 long"))
     filled = profiles.where("n_shingles > 0")
     classes = stable_store(filled.groupBy("n_shingles", "key_1", "key_2").agg(F.min("id").alias("class")))
-    representatives = filled.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-    members = representatives.select(F.explode("signatures").alias("bucket"), "id")
+    representatives = join_dimension(texts, classes.select(F.col("class").alias("id")), "id", "left_semi")
+    members = representatives.mapInPandas(_buckets(words, share), "id long, buckets array<long>").select(
+        F.explode("buckets").alias("bucket"), "id")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stable_store(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        elements = stable_store(join_dimension(texts, wanted, "id", "left_semi").mapInPandas(
-            _sets(words), "id long, elements array<long>"))
-        both = (pairs.join(elements.toDF("a", "left"), "a").join(elements.toDF("b", "right"), "b")
-                .withColumn("common", F.size(F.array_intersect("left", "right"))))
-        union = F.size("left") + F.size("right") - F.col("common")
-        return both.where(F.col("common") * share.denominator >= union * share.numerator).select("a", "b")
+        found = join_dimension(texts, stable_store(wanted), "id", "left_semi")
+        both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
+        return both.where(_alike(words, share)("left", "right")).select("a", "b")
 
     components = link_through_buckets(members, verify).toDF("class", "component_id")
     of_class = classes.join(components, "class", "left").select(
         "n_shingles", "key_1", "key_2", F.coalesce("component_id", "class").alias("component_id"))
-    placed = filled.drop("signatures").join(of_class, ["n_shingles", "key_1", "key_2"])
+    placed = filled.join(of_class, ["n_shingles", "key_1", "key_2"])
     blank = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return placed.select("id", "n_shingles", "component_id").union(blank).withColumnRenamed("id", id_col)
 
