@@ -72,11 +72,12 @@ def line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stable_store(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = stable_store(join_dimension(lines, wanted, "line_id", "left_semi")
-                             .groupBy("line_id").agg(F.first("line").alias("line"))
-                             .select("line_id", F.array_distinct(F.regexp_extract_all(
-                                 "line", F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))).alias("shingles")))
-        both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+        texts = stable_store(join_dimension(lines, stable_store(wanted), "line_id", "left_semi")
+                             .groupBy("line_id").agg(F.first("line").alias("line")))
+        shingles = lambda line: F.array_distinct(F.regexp_extract_all(
+            line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+        both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+                .select("a", "b", shingles("left").alias("left"), shingles("right").alias("right")))
         common = F.size(F.array_intersect("left", "right"))
         return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
 
