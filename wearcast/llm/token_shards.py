@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.bpe import SPLIT_PATTERN, parse_ranks
 from wearcast.llm.storage import rewritten
 from wearcast.llm.words import GOLDEN, mix
+from wearcast.operators.common import join_dimension
 
 # Tokens of a sequence, and sequences of a shard (32 MB of two-byte ids).
 SEQUENCE_TOKENS = 1024
@@ -103,7 +104,7 @@ def in_training_order(sequences: DataFrame, key: int, per_shard: int = SHARD_SEQ
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(training_slots(index.to_numpy(), total, key))
 
-    placed = (numbered.join(starts, "file").withColumn("slot", slot(F.col("start") + F.col("row")))
+    placed = (join_dimension(numbered, starts, "file").withColumn("slot", slot(F.col("start") + F.col("row")))
               .select("slot", F.floor(F.col("slot") / per_shard).cast("int").alias("shard"),
                       (F.col("slot") % per_shard).cast("int").alias("place"), *columns))
     shards = max(1, -(-total // per_shard))
