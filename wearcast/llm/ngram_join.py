@@ -30,6 +30,8 @@ PARTS, SPARE = 3, 1
 BAND_RATIO = 1.5
 
 
+# Bits of the parity sketch that rules out most false candidates before their texts are fetched.
+PARITY_BITS = 512
 # Far above the number of shingles of any text.
 LARGEST_SET = 1 << 40
 
@@ -86,6 +88,15 @@ def shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
             yield np.unique(part)
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """Whether each of PARITY_BITS hash cells holds an odd number of elements, as 64-bit words.
+
+    Two sets differ in at least as many elements as their sketches differ in bits.
+    """
+    cells = (mix(elements) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=PARITY_BITS) % 2).view(np.int64)
+
+
 def _profiles(words: int):
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -93,7 +104,8 @@ def _profiles(words: int):
             yield pd.DataFrame({
                 "id": frame["id"], "n_shingles": [len(s) for s in sets],
                 "key_1": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "key_2": [int((mix(s ^ GOLDEN) * MIX_1).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+                "key_2": [int((mix(s ^ GOLDEN) * MIX_1).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                "parity": [parity(s) for s in sets]})
     return profile
 
 
@@ -129,7 +141,8 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
     """
     share = Fraction(similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = stable_store(texts.mapInPandas(_profiles(words), "id long, n_shingles long, key_1 long, key_2 long"))
+    profiles = stable_store(texts.mapInPandas(_profiles(words),
+        "id long, n_shingles long, key_1 long, key_2 long, parity array<long>"))
     filled = profiles.where("n_shingles > 0")
     classes = stable_store(filled.groupBy("n_shingles", "key_1", "key_2").agg(F.min("id").alias("class")))
     representatives = join_dimension(texts, classes.select(F.col("class").alias("id")), "id", "left_semi")
@@ -137,7 +150,14 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
         F.explode("buckets").alias("bucket"), "id")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stable_store(pairs)
+        left, right = (profiles.select(F.col("id").alias(i), F.struct("n_shingles", "parity").alias(f"of_{i}"))
+                       for i in ("a", "b"))
+        differing = sum(F.bit_count(F.get("of_a.parity", i).bitwiseXOR(F.get("of_b.parity", i)))
+                        for i in range(PARITY_BITS // 64))
+        both_sizes = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
+        near = (differing * (share.denominator + share.numerator)
+                <= both_sizes * (share.denominator - share.numerator))
+        pairs = stable_store(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         found = join_dimension(texts, stable_store(wanted), "id", "left_semi")
         both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
@@ -146,7 +166,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
     components = link_through_buckets(members, verify).toDF("class", "component_id")
     of_class = classes.join(components, "class", "left").select(
         "n_shingles", "key_1", "key_2", F.coalesce("component_id", "class").alias("component_id"))
-    placed = filled.join(of_class, ["n_shingles", "key_1", "key_2"])
+    placed = filled.drop("parity").join(of_class, ["n_shingles", "key_1", "key_2"])
     blank = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return placed.select("id", "n_shingles", "component_id").union(blank).withColumnRenamed("id", id_col)
 
