@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,23 @@ def stable_store(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new path below the session's checkpoint folder, which the driver and all executors share.
+
+    Only a local session without such a folder gets a temporary one; a cluster without one
+    is an error.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local["):
+                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="wearcast-")
+        context.setCheckpointDir(folder)
+    return f"{context.getCheckpointDir()}/{name}-{uuid4().hex}"
+
+
 def unpivot_one_row(df: DataFrame, columns, name_col: str, value_col: str) -> DataFrame:
     """Turn a one-row aggregate into one row per column."""
     return df.unpivot([], list(columns), name_col, value_col)

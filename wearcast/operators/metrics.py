@@ -36,7 +36,7 @@ def score_buckets(df: DataFrame, score: str, n_buckets: int = 1024, out: str = "
     edges = df.agg(F.percentile_approx(F.col(score), [i / n_buckets for i in range(1, n_buckets)],
                                        10 * n_buckets)).collect()[0][0] or []
     uniq = sorted({float(e) for e in edges if e is not None and not math.isnan(e) and not math.isinf(e)})
-    splits = [-math.inf] + uniq + [math.inf]
+    splits = [-math.inf] + (uniq or [0.0]) + [math.inf]
     return Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep").transform(df)
 
 
@@ -128,9 +128,9 @@ def average_precision(cum: DataFrame, group: str = "split") -> DataFrame:
     """Sum over distinct scores (descending) of recall step x precision at that score."""
     pos_ge = F.col("P") - F.col("cum_pos") + F.col("pos")
     neg_ge = F.col("N") - F.col("cum_neg") + F.col("neg")
-    precision = pos_ge / (pos_ge + neg_ge)
+    precision = F.try_divide(pos_ge, pos_ge + neg_ge)
     return cum.groupBy(group).agg(
-        F.sum(F.col("pos") / F.col("P") * precision).alias("_ap"), F.first("P").alias("_p")
+        F.sum(F.try_divide("pos", "P") * precision).alias("_ap"), F.first("P").alias("_p")
     ).select(group, F.when(F.col("_p") > 0, F.col("_ap")).alias("ap"))
 
 

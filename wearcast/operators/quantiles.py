@@ -8,9 +8,10 @@ is found in two aggregation passes:
    strictly inside (lo, hi) -- their number is bounded by the sketch's rank error, not
    by ties, because values equal to an edge are only counted.
 
-The exact order statistics are then read off those counts on the driver; a bracket that
-misses its rank (the sketch guarantee failing) is redone with the column's full range.
-Only per-column counts and the handful of bracketed values reach the driver.
+The exact order statistics are then read off those counts on the driver. While a bracket
+may hold more than ``MAX_GATHERED`` values, it is first narrowed around its rank by a grid
+of quantiles of the values inside it, so what reaches the driver is bounded whatever the
+number of rows. A bracket that misses its rank starts again from the column's full range.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
+# Most values of one bracket that are gathered on the driver, and steps of the narrowing grid.
+MAX_GATHERED = 10_000
+GRID = 1_000
 
 
 @dataclass
@@ -35,6 +39,7 @@ class _Target:
     lo: float
     hi: float
     idx: int = 0
+    inside: float = 0  # most values that may lie strictly between lo and hi
 
 
 def _group_filter(group_col: str | None, g) -> Column:
@@ -81,34 +86,68 @@ def exact_quantiles(df: DataFrame, columns, probs, group_col: str | None = None,
                 pos = (n - 1) * p
                 r0 = int(math.floor(pos))
                 r1 = min(r0 + 1, n - 1)
-                targets.append(_Target(c, g, p, r0, r1, pos - r0, br[i], br[len(probs) + i], i))
-    pending = targets
-    for attempt in range(2):
-        if not pending:
-            break
-        if attempt == 1:
-            for t in pending:
-                t.lo, t.hi = result[(t.col, t.group)]["min"], result[(t.col, t.group)]["max"]
-        failed = _refine(df, pending, group_col, cast, result, probs)
-        pending = failed
-    if pending:
-        raise RuntimeError("exact quantile refinement did not converge")
+                targets.append(_Target(c, g, p, r0, r1, pos - r0, br[i], br[len(probs) + i], i,
+                                       12 * n / accuracy))
+    _settle(df, targets, group_col, cast, result, probs)
     return result
 
 
-def _refine(df, targets, group_col, cast, result, probs):
-    """Count and gather around every bracket in one pass over (column, group, value) rows
-    joined to a broadcast table of brackets; each row meets only its own column's brackets."""
-    spark = df.sparkSession
+def _settle(df, targets, group_col, cast, result, probs) -> None:
+    """Narrow the brackets until each is small enough, then gather and read off the ranks."""
+    for _ in range(2):
+        while wide := [t for t in targets if t.inside > MAX_GATHERED]:
+            _narrow(df, wide, group_col, cast, result)
+        targets = _refine(df, targets, group_col, cast, result, probs)
+        if not targets:
+            return
+        for t in targets:
+            _reopen(t, result)
+    raise RuntimeError("exact quantile refinement did not converge")
+
+
+def _reopen(t: _Target, result: dict) -> None:
+    whole = result[(t.col, t.group)]
+    t.lo, t.hi, t.inside = whole["min"], whole["max"], whole["n"]
+
+
+def _bracketed(df, targets, group_col, cast):
+    """(column, group, value) rows joined to a broadcast table of brackets; each row meets
+    only its own column's brackets."""
     vtype = cast or "double"
     rows = [(i, t.col, None if t.group is None else str(t.group), t.lo, t.hi) for i, t in enumerate(targets)]
-    tdf = spark.createDataFrame(rows, f"_t int, _col string, _g string, _lo {vtype}, _hi {vtype}")
+    tdf = df.sparkSession.createDataFrame(rows, f"_t int, _col string, _g string, _lo {vtype}, _hi {vtype}")
     cols = sorted({t.col for t in targets})
     gexpr = F.col(group_col).cast("string") if group_col else F.lit(None).cast("string")
     long = df.select(gexpr.alias("_g"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), _value(c, cast).alias("_v")) for c in cols])).alias("_p"))
     long = long.select("_g", "_p._col", "_p._v").where(F.col("_v").isNotNull())
-    j = long.join(F.broadcast(tdf), on=[long["_col"] == tdf["_col"], long["_g"].eqNullSafe(tdf["_g"])])
+    return long.join(F.broadcast(tdf), on=[long["_col"] == tdf["_col"], long["_g"].eqNullSafe(tdf["_g"])])
+
+
+def _narrow(df, targets, group_col, cast, result) -> None:
+    """Move each bracket's edges to the quantiles of its inner values next to the wanted ranks."""
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    inner = F.when((v > lo) & (v < hi), v)
+    got = {r["_t"]: r for r in _bracketed(df, targets, group_col, cast).groupBy("_t").agg(
+        F.count_if(v <= lo).alias("below"), F.count(inner).alias("m"),
+        F.percentile_approx(inner, [i / GRID for i in range(GRID + 1)], 10 * GRID).alias("grid")).collect()}
+    for i, t in enumerate(targets):
+        below, m, grid = (got[i]["below"], got[i]["m"], got[i]["grid"]) if i in got else (0, 0, None)
+        t.inside = m
+        if m <= MAX_GATHERED:
+            continue
+        first, last = t.r0 - below, t.r1 - below
+        # Two steps cover the sketch's error; a rank at an edge value keeps that edge.
+        if first >= 0:
+            t.lo = grid[min(GRID, max(0, first * GRID // m - 2))] if first * GRID // m >= 2 else t.lo
+        if last < m:
+            t.hi = grid[max(0, last * GRID // m + 3)] if last * GRID // m + 3 <= GRID else t.hi
+        t.inside = m * 8 // GRID
+
+
+def _refine(df, targets, group_col, cast, result, probs):
+    """Count and gather around every bracket in one pass; returns the targets it missed."""
+    j = _bracketed(df, targets, group_col, cast)
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     agg = j.groupBy("_t").agg(
         F.count_if(v < lo).alias("b"), F.count_if(v == lo).alias("l"),
@@ -154,10 +193,7 @@ def order_statistic(df: DataFrame, column: str, rank: int, cast: str | None = "l
     p = rank / max(n - 1, 1)
     delta = 4.0 / accuracy
     br = df.agg(F.percentile_approx(v, [max(0.0, p - delta), min(1.0, p + delta)], accuracy)).collect()[0][0]
-    target = _Target(column, None, p, rank, rank, 0.0, br[0], br[1], 0)
+    target = _Target(column, None, p, rank, rank, 0.0, br[0], br[1], 0, 12 * n / accuracy)
     result = {(column, None): {"n": n, "q": [None], "min": row["mn"], "max": row["mx"]}}
-    if _refine(df, [target], None, cast, result, [p]):
-        target.lo, target.hi = row["mn"], row["mx"]
-        if _refine(df, [target], None, cast, result, [p]):
-            raise RuntimeError("order statistic refinement did not converge")
+    _settle(df, [target], None, cast, result, [p])
     return result[(column, None)]["q"][0]

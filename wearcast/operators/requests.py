@@ -22,18 +22,31 @@ BODY_SCHEMA = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
+# Standard JSON only: no single quotes and no NaN or Infinity.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number(text: Column) -> Column:
+    """The finite number that a text spells out in digits; null for anything else."""
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
 
 def parse_requests(requests: DataFrame, model: LinearModel, dedupe: bool = True) -> DataFrame:
     """One row per distinct request_id with the parsed body, threshold and a rejection reason
     (null when accepted). Redelivered copies of a request count once."""
     once = requests.dropDuplicates(["request_id"]) if dedupe else requests
-    parsed = once.withColumn("_b", F.from_json(F.col("body"), BODY_SCHEMA,
-                                               {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = once.withColumn("_b", F.from_json(F.col("body"), BODY_SCHEMA, JSON_OPTIONS))
+    # from_json stops at the end of the first value; as the one element of a list, the body must end there.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1, F.lit(False))
     thr_text = F.col("_b.threshold")
-    thr = thr_text.try_cast("double")
+    thr = number(thr_text)
     records = F.col("_b.records")
     bad_value = F.exists(records, lambda r: _any_non_numeric(r, model.features))
-    reason = (F.when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull(), F.lit("invalid json"))
+    reason = (F.when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull() | ~one_value,
+                     F.lit("invalid json"))
               .when(records.isNull() | (F.size(records) == 0), F.lit("no records"))
               .when(thr_text.isNotNull() & (thr.isNull() | (thr < 0) | (thr > 1) | F.isnan(thr)),
                     F.lit("threshold outside [0, 1]"))
@@ -46,7 +59,7 @@ def _any_non_numeric(record: Column, features) -> Column:
     cond = F.lit(False)
     for f in features:
         v = record.getItem(f)
-        cond = cond | (v.isNotNull() & v.try_cast("double").isNull())
+        cond = cond | (v.isNotNull() & number(v).isNull())
     return cond
 
 
@@ -60,14 +73,15 @@ def align_records(parsed: DataFrame, model: LinearModel) -> DataFrame:
     ok = parsed.where(F.col("reason").isNull())
     x = ok.select("request_id", "threshold", F.posexplode("records").alias("record_no", "_r"))
     return x.select("request_id", F.col("record_no").cast("int").alias("record_no"), "threshold",
-                    *[F.col("_r").getItem(f).try_cast("double").alias(f) for f in model.features])
+                    *[number(F.col("_r").getItem(f)).alias(f) for f in model.features])
 
 
-def score_aligned(aligned: DataFrame, model: LinearModel) -> DataFrame:
+def score_aligned(aligned: DataFrame, model: LinearModel,
+                  default_threshold: float = spec.DEFAULT_THRESHOLD) -> DataFrame:
     """proba, pred and message per aligned record; missing inputs take the fill value."""
     from wearcast.operators.scoring import probability
 
     scored = aligned.withColumn("proba", probability(model, impute_nonfinite=False))
-    thr = F.coalesce(F.col("threshold"), F.lit(spec.DEFAULT_THRESHOLD))
+    thr = F.coalesce(F.col("threshold"), F.lit(default_threshold))
     pred, message = decide(F.col("proba"), thr)
     return scored.withColumn("threshold", thr).withColumn("pred", pred).withColumn("message", message)

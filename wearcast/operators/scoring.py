@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from wearcast import spec
 from wearcast.functions import finite_or_null, sigmoid
 
-MAX_MODEL_INPUTS = 10_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -38,9 +36,6 @@ class LinearModel:
 
 def load_linear_model(model_table: DataFrame) -> LinearModel:
     """Read a model table (feature, input_order, impute_value, center, scale, coefficient, intercept)."""
-    n = model_table.count()
-    if n > MAX_MODEL_INPUTS:
-        raise ValueError(f"model table has {n} inputs, more than {MAX_MODEL_INPUTS}")
     rows = model_table.orderBy("input_order", "feature").collect()
     return LinearModel(
         features=tuple(r["feature"] for r in rows),

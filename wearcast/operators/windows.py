@@ -82,9 +82,7 @@ def index_series(timeline: DataFrame, layout: SeriesLayout = SeriesLayout()) ->
 def chunk_series(indexed: DataFrame, back: int, ahead: int, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
     """Assign rows to chunks of consecutive row numbers, copying `back` rows of history into
     the next chunk and `ahead` rows of horizon into the previous one (`_native` marks originals)."""
-    c = layout.chunk_rows
-    if back > c or ahead > c:
-        raise ValueError(f"chunk_rows {c} must be at least the window and horizon ({back}, {ahead})")
+    c = max(layout.chunk_rows, back, ahead)
     chunk = F.floor(F.col("_idx") / F.lit(c)).cast("long")
     pos = F.col("_idx") - chunk * F.lit(c)
     copies = F.array(

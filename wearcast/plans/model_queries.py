@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from wearcast.operators import metrics, sampling
 from wearcast.operators import model as mdl
 from wearcast.operators import selection as sel
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import shared_folder, stable_store
+from wearcast.operators.scoring import LinearModel
 from wearcast.plans.prepared import LABEL, split_features
 from wearcast.plans.selection_queries import Selection, select_on
+from wearcast.sources.tables import SCORING_MODEL_SCHEMA
 
 GRID = (0.001, 0.002, 0.005, 0.01, 0.02)
 KEY = ["machineID", "datetime"]
@@ -115,12 +117,26 @@ CV_SCHEMA = ("C double, mean_auc double, std_auc double, mean_ks double, std_ks
              "std_ap double, best boolean")
 
 
-def tune_regularization_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_regularization_cv(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Metrics of each C over the folds; the best C is refitted on all training rows and its
+    model table written to ``model_dir`` (by default a new folder below the checkpoint folder)."""
     train, s = _selected(spark, data_dir)
-    rows, _ = cross_validate(train, s.selected)
+    rows, best = cross_validate(train, s.selected)
+    prep = fit_preprocessing(train, s.selected)
+    refit, _, _ = _fit_on(train, prep, best, "l1")
+    table = linear_model(s.selected, prep, refit).as_rows()
+    spark.createDataFrame(table, SCORING_MODEL_SCHEMA).write.parquet(model_dir or shared_folder(spark, "tuned-model"))
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
+def linear_model(features, prep: Preprocessing, fitted) -> LinearModel:
+    """A fitted model as the parameters of each input, the form that requests are scored with."""
+    return LinearModel(tuple(features), tuple(float(prep.medians[c]) for c in features),
+                       tuple(float(prep.scaler[c][0]) for c in features),
+                       tuple(float(prep.scaler[c][1]) for c in features),
+                       tuple(float(v) for v in fitted.coefficients), float(fitted.intercept))
+
+
 def _evaluate_on_test(test: DataFrame, prep: Preprocessing, m, n_bins: int) -> dict:
     scored = stable_store(test.select(F.lit("test").alias("split"), F.col(LABEL).alias("label"),
                                       m.probability(prep.inputs()).alias("proba")))

@@ -3,8 +3,6 @@ fixed model's scores on it."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from wearcast.operators import features as feat
 from wearcast.operators import sampling, scoring
 from wearcast.operators.common import stable_store
 from wearcast.plans.timeline_queries import assemble_timeline
-from wearcast.sources.tables import read_table
+from wearcast.sources.tables import MAINTENANCE_TABLES, read_raw, read_table
 
 LABEL = spec.label_name(spec.DEFAULT_WINDOW)
 
@@ -23,16 +21,12 @@ LABEL = spec.label_name(spec.DEFAULT_WINDOW)
 _STORED: dict = {}
 
 
-def _signature(data_dir: str) -> tuple:
-    out = []
-    for name in ("telemetry", "errors", "maint", "failures", "machines"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            out.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((name, None, None))
-    return tuple(out)
+def _signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, size and modification time of every input file, as Spark's reader reports them."""
+    files = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    return tuple(read_raw(spark, data_dir, name).select(*files).distinct()
+                 .agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+                 for name in MAINTENANCE_TABLES)
 
 
 def clear_stored() -> None:
@@ -45,7 +39,7 @@ def clear_stored() -> None:
 def split_features(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
     """Feature rows (W = 336) with ``split`` from the chronological cut, stored once per
     session and input."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir), test_size)
+    key = (spark.sparkContext.applicationId, data_dir, _signature(spark, data_dir), test_size)
     if key not in _STORED:
         frame = stable_store(feat.feature_frame(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW))
         _STORED[key] = stable_store(sampling.chronological_split(frame, test_size))

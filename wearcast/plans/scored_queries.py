@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wearcast import spec
 from wearcast.operators import explain, metrics, scoring
 from wearcast.operators import features as feat
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import shared_folder, stable_store
 from wearcast.plans.feature_queries import feature_table_sql
 from wearcast.plans.prepared import fixed_model, scored_features
 from wearcast.plans.timeline_queries import assemble_timeline
@@ -73,8 +73,11 @@ def classification_report(spark: SparkSession, data_dir: str,
     return metrics.classification_report(metrics.confusion_matrix(test, threshold))
 
 
-def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test AUC and KS, the KS thresholds, and test confusion counts at the test threshold."""
+def metrics_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and test AUC and KS, the KS thresholds, and test confusion counts at the test threshold.
+
+    The same figures are written as one JSON document to ``out_dir`` (by default a new
+    folder below the checkpoint folder)."""
     s = _scored_by_split(spark, data_dir).where(F.col("split").isin("train", "test"))
     auc = {r["split"]: r["auc"] for r in metrics.roc_auc(metrics.cumulative_counts(s, "split")).collect()}
     ks = {r["split"]: (r["ks"], r["threshold"]) for r in metrics.ks_best_threshold(s, 200).collect()}
@@ -91,7 +94,12 @@ def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         r["tn"] if r else 0, r["fp"] if r else 0, r["fn"] if r else 0, r["tp"] if r else 0,
         len(fixed_model(spark, data_dir).features),
     )]
-    return spark.createDataFrame(spark_rows, METRICS_SUMMARY_SCHEMA)
+    summary = spark.createDataFrame(spark_rows, METRICS_SUMMARY_SCHEMA)
+    matrix = F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix_test")
+    document = F.struct(*[c for c in summary.columns if c not in ("tn", "fp", "fn", "tp")], matrix)
+    summary.select(F.to_json(document, {"ignoreNullFields": "false"}).alias("value")).coalesce(1).write.text(
+        out_dir or shared_folder(spark, "metrics"))
+    return summary
 
 
 METRICS_SUMMARY_SCHEMA = (

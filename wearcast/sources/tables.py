@@ -89,11 +89,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Cast the declared columns to their declared types, by name; extra columns stay after them."""
+    """Cast the declared columns to their declared types, by name; extra columns stay after them.
+
+    A value that its type cannot hold, such as an unparseable date, becomes null.
+    """
     schema = SCHEMAS[name]
     declared = [f.name for f in schema.fields]
     present = set(df.columns)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]
+    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]
     extras = [F.col(c) for c in df.columns if c not in declared]
     return df.select(*cols, *extras)
 
