@@ -1,28 +1,10 @@
-"""Folders that the driver and all executors share, for results written between steps."""
+"""Results written between steps to the folder that the driver and all executors share."""
 
 from __future__ import annotations
 
-import tempfile
-from uuid import uuid4
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path below the session's checkpoint folder.
-
-    The folder is the one in spark.checkpoint.dir.  Only a local session without one gets a
-    temporary folder; a cluster without one is an error, since executors share no disk.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local["):
-                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="corpus-")
-        context.setCheckpointDir(folder)
-    return f"{context.getCheckpointDir()}/{name}-{uuid4().hex}"
+from wearcast.operators.common import shared_folder
 
 
 def rewritten(df: DataFrame, name: str) -> DataFrame:
