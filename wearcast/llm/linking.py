@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.operators.common import stable_store
@@ -55,7 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                         sketches: DataFrame | None = None,
+                         near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(node, component) of rows linked by ``verify`` among those that share a bucket.
 
     ``members`` has a row (bucket, id) for each row and bucket; ``verify`` takes candidate
@@ -66,6 +68,8 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     2. only buckets that still hold several components are looked at again, and only
        pairs from different components are checked.
 
+    ``sketches`` (id, sketch) and ``near``, a condition on two sketches that every link meets,
+    keep unrelated rows of a bucket from being paired in the second pass.
     A bucket of n similar rows thus costs n checks instead of n squared.  Rows without a
     link are absent from the result.
     """
@@ -87,9 +91,13 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("n")).where("low < high and n > 2")
     open_rows = stable_store(placed.join(mixed.select("bucket"), "bucket"))
+    alike = F.lit(True)
+    if sketches is not None and near is not None:
+        open_rows = open_rows.join(sketches, "id")
+        alike = near(F.col("l.sketch"), F.col("r.sketch"))
     left, right = open_rows.alias("l"), open_rows.alias("r")
     rest = (left.join(right, (F.col("l.bucket") == F.col("r.bucket"))
-                      & (F.col("l.component") < F.col("r.component")))
+                      & (F.col("l.component") < F.col("r.component")) & alike)
             .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = stable_store(verify(rest))

@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.linking import link_through_buckets
@@ -31,7 +31,9 @@ BAND_RATIO = 1.5
 
 
 # Bits of the parity sketch that rules out most false candidates before their texts are fetched.
-PARITY_BITS = 512
+PARITY_BITS = 4096
+# Bits of its short form, which travels with the rows of a bucket.
+SHORT_BITS = 512
 # Far above the number of shingles of any text.
 LARGEST_SET = 1 << 40
 
@@ -88,13 +90,13 @@ def shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
             yield np.unique(part)
 
 
-def parity(elements: np.ndarray) -> np.ndarray:
-    """Whether each of PARITY_BITS hash cells holds an odd number of elements, as 64-bit words.
+def parity(elements: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """Whether each of ``bits`` hash cells holds an odd number of elements, as 64-bit words.
 
     Two sets differ in at least as many elements as their sketches differ in bits.
     """
-    cells = (mix(elements) % np.uint64(PARITY_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=PARITY_BITS) % 2).view(np.int64)
+    cells = (mix(elements) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=bits) % 2).view(np.int64)
 
 
 def _profiles(words: int):
@@ -105,7 +107,7 @@ def _profiles(words: int):
                 "id": frame["id"], "n_shingles": [len(s) for s in sets],
                 "key_1": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "key_2": [int((mix(s ^ GOLDEN) * MIX_1).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "parity": [parity(s) for s in sets]})
+                "short": [parity(s, SHORT_BITS) for s in sets], "parity": [parity(s) for s in sets]})
     return profile
 
 
@@ -142,31 +144,36 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
     share = Fraction(similarity)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stable_store(texts.mapInPandas(_profiles(words),
-        "id long, n_shingles long, key_1 long, key_2 long, parity array<long>"))
+        "id long, n_shingles long, key_1 long, key_2 long, short array<long>, parity array<long>"))
     filled = profiles.where("n_shingles > 0")
     classes = stable_store(filled.groupBy("n_shingles", "key_1", "key_2").agg(F.min("id").alias("class")))
     representatives = join_dimension(texts, classes.select(F.col("class").alias("id")), "id", "left_semi")
     members = representatives.mapInPandas(_buckets(words, share), "id long, buckets array<long>").select(
         F.explode("buckets").alias("bucket"), "id")
 
+    def may_be_alike(field: str, bits: int):
+        """A bound on the differing elements of two sets that are alike, held against their sketches."""
+        def near(a: Column, b: Column) -> Column:
+            differing = sum(F.bit_count(F.get(a[field], i).bitwiseXOR(F.get(b[field], i))) for i in range(bits // 64))
+            return (differing * (share.denominator + share.numerator)
+                    <= (a["n_shingles"] + b["n_shingles"]) * (share.denominator - share.numerator))
+        return near
+
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (profiles.select(F.col("id").alias(i), F.struct("n_shingles", "parity").alias(f"of_{i}"))
                        for i in ("a", "b"))
-        differing = sum(F.bit_count(F.get("of_a.parity", i).bitwiseXOR(F.get("of_b.parity", i)))
-                        for i in range(PARITY_BITS // 64))
-        both_sizes = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
-        near = (differing * (share.denominator + share.numerator)
-                <= both_sizes * (share.denominator - share.numerator))
+        near = may_be_alike("parity", PARITY_BITS)(F.col("of_a"), F.col("of_b"))
         pairs = stable_store(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         found = join_dimension(texts, stable_store(wanted), "id", "left_semi")
         both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
         return both.where(_alike(words, share)("left", "right")).select("a", "b")
 
-    components = link_through_buckets(members, verify).toDF("class", "component_id")
+    sketches = profiles.select("id", F.struct("n_shingles", "short").alias("sketch"))
+    components = link_through_buckets(members, verify, sketches, may_be_alike("short", SHORT_BITS)).toDF("class", "component_id")
     of_class = classes.join(components, "class", "left").select(
         "n_shingles", "key_1", "key_2", F.coalesce("component_id", "class").alias("component_id"))
-    placed = filled.drop("parity").join(of_class, ["n_shingles", "key_1", "key_2"])
+    placed = filled.drop("short", "parity").join(of_class, ["n_shingles", "key_1", "key_2"])
     blank = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return placed.select("id", "n_shingles", "component_id").union(blank).withColumnRenamed("id", id_col)
 
