@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Tables of states and encoded pieces are emptied at this many entries, which bounds memory.
-TABLE_LIMIT = 1_000_000
+TABLE_LIMIT = 300_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -221,7 +222,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         tokenizer = _tokenizer(ranks.value)
-        return pd.Series([tokenizer.encode(t or "") for t in texts], dtype=object)
+        return pd.Series([np.array(tokenizer.encode(t or ""), np.int32) for t in texts], dtype=object)
 
     return docs.withColumn("token_ids", ids("text"))
 
