@@ -8,6 +8,8 @@ a band are candidates, and the exact Jaccard similarity of their shingle sets de
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 # Shingles hashed in one row while signatures are computed.
 STRIDE = 8
+# 64-bit words of the bitmap that rules out most false candidates before their texts are fetched.
+BITMAP_WORDS = 16
 
 
 def _mask(i: int) -> int:
@@ -44,20 +48,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.when(F.col("line").isNotNull(), F.xxhash64("line")))
 
 
+def _shingle_hashes(lines: DataFrame) -> DataFrame:
+    """(line_id, n_shingles, h0, h1, ...): the shingles of each line, STRIDE of them in a row."""
+    # The length is taken first, so that no copy of the line travels with each of its pieces.
+    counted = lines.select("line_id", "line", (F.length("line") - SHINGLE + 1).alias("n_shingles"))
+    pieces = counted.select("line_id", "n_shingles", F.explode(
+        F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1))
+    ).alias("piece")).where(F.length("piece") >= SHINGLE)
+    # The last piece may hold fewer shingles; its first one then stands in for those missing.
+    shingle = lambda i: F.when(F.length("piece") >= i + SHINGLE, F.substring("piece", i + 1, SHINGLE)).otherwise(
+        F.substring("piece", 1, SHINGLE))
+    return pieces.select("line_id", "n_shingles", *[F.hash(shingle(i)).alias(f"h{i}") for i in range(STRIDE)])
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """(bucket, id) for each band of each distinct line.
 
-    A line is cut into pieces of STRIDE shingles, so that one row stands for many of them.
     The smallest hashes are combined within each task first: texts are not shuffled, and a
     very common line costs one row for each task.
     """
-    pieces = lines.select("line_id", F.explode(F.regexp_extract_all(
-        "line", F.lit(f"(?s)(?=(.{{1,{STRIDE + SHINGLE - 1}}})).{{1,{STRIDE}}}"), F.lit(1))).alias("piece")).where(
-        F.length("piece") >= SHINGLE)
-    # The last piece may hold fewer shingles; its first one then stands in for those missing.
-    shingle = lambda i: F.when(F.length("piece") >= i + SHINGLE, F.substring("piece", i + 1, SHINGLE)).otherwise(
-        F.substring("piece", 1, SHINGLE))
-    hashes = pieces.select("line_id", *[F.hash(shingle(i)).alias(f"h{i}") for i in range(STRIDE)])
+    hashes = _shingle_hashes(lines)
     smallest = hashes.groupBy("line_id").agg(*[
         F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(_mask(k))) for i in range(STRIDE)])).alias(f"m{k}")
         for k in range(BANDS * ROWS)])
@@ -65,6 +75,39 @@ def _signatures(lines: DataFrame) -> DataFrame:
     return smallest.select(F.explode(bands).alias("bucket"), F.col("line_id").alias("id"))
 
 
+def _bitmaps(lines: DataFrame) -> DataFrame:
+    """(id, sketch) of each distinct line: the hash cells that its shingles fill, and at most how many differ.
+
+    A long line may repeat few shingles, so their number is also estimated from the filled
+    cells (linear counting), with a margin of a fifth, far above the error of the estimate.
+    """
+    cells = _shingle_hashes(lines).select(
+        "line_id", "n_shingles",
+        *[F.shiftright(f"h{i}", 6).bitwiseAND(BITMAP_WORDS - 1).alias(f"w{i}") for i in range(STRIDE)],
+        *[F.call_function("shiftleft", F.lit(1).cast("long"), F.col(f"h{i}").bitwiseAND(63)).alias(f"b{i}")
+          for i in range(STRIDE)])
+
+    def filled(word: int) -> Column:
+        bits = [F.when(F.col(f"w{i}") == word, F.col(f"b{i}")).otherwise(0) for i in range(STRIDE)]
+        return F.bit_or(reduce(Column.bitwiseOR, bits))
+
+    words = [f"c{w}" for w in range(BITMAP_WORDS)]
+    bitmaps = cells.groupBy("line_id").agg(F.max("n_shingles").alias("length"), *[
+        filled(w).alias(name) for w, name in enumerate(words)])
+    share = sum(F.bit_count(name) for name in words) / (64 * BITMAP_WORDS)
+    estimate = F.when(share < 0.95, -F.log(1 - share) * (64 * BITMAP_WORDS * 1.2) + 16)
+    return bitmaps.select(F.col("line_id").alias("id"),
+                          F.struct(F.least("length", estimate).alias("n"), *words).alias("sketch"))
+
+
+def _may_be_alike(similarity: float):
+    def near(a: Column, b: Column) -> Column:
+        """Two sets differ in at least as many shingles as cells; alike ones differ in a bounded number."""
+        differing = sum(F.bit_count(a[f"c{w}"].bitwiseXOR(b[f"c{w}"])) for w in range(BITMAP_WORDS))
+        return differing * (1 + similarity) <= (a["n"] + b["n"]) * (1 - similarity) + 1e-6
+    return near
+
+
 def line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(line_id, group_id) for distinct lines linked to another distinct line."""
     lines = _lines(docs).where("line_id is not null").select("line_id", "line")
@@ -74,14 +117,19 @@ def line_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         texts = stable_store(join_dimension(lines, stable_store(wanted), "line_id", "left_semi")
                              .groupBy("line_id").agg(F.first("line").alias("line")))
-        shingles = lambda line: F.array_distinct(F.regexp_extract_all(
-            line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
-        both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-                .select("a", "b", shingles("left").alias("left"), shingles("right").alias("right")))
+        # Each line is cut once, not once for each pair; 64-bit hashes stand for its shingles.
+        sets = texts.select("line_id", F.array_distinct(F.transform(F.regexp_extract_all(
+            "line", F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x))).alias("shingles"))
+        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         common = F.size(F.array_intersect("left", "right"))
         return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
 
-    return link_through_buckets(_signatures(lines), verify).toDF("line_id", "group_id")
+    def sketches(ids: DataFrame) -> DataFrame:
+        wanted = stable_store(ids.select(F.col("id").alias("line_id")))
+        return _bitmaps(join_dimension(lines, wanted, "line_id", "left_semi"))
+
+    return link_through_buckets(_signatures(lines), verify, sketches, _may_be_alike(similarity)).toDF(
+        "line_id", "group_id")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                         sketches: DataFrame | None = None,
+                         sketches: Callable[[DataFrame], DataFrame] | None = None,
                          near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(node, component) of rows linked by ``verify`` among those that share a bucket.
 
@@ -68,8 +68,8 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     2. only buckets that still hold several components are looked at again, and only
        pairs from different components are checked.
 
-    ``sketches`` (id, sketch) and ``near``, a condition on two sketches that every link meets,
-    keep unrelated rows of a bucket from being paired in the second pass.
+    ``sketches`` gives (id, sketch) for a table of ids; with ``near``, a condition on two sketches
+    that every link meets, it keeps unrelated rows of a bucket from becoming candidate pairs.
     A bucket of n similar rows thus costs n checks instead of n squared.  Rows without a
     link are absent from the result.
     """
@@ -81,8 +81,13 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     ranked = shared.join(met, "id")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("low"))).alias("top"))
     hub = -F.col("top.low")
-    tried = stable_store(shared.join(hubs, "bucket").where(F.col("id") != hub)
-                         .select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct())
+    tried = (shared.join(hubs, "bucket").where(F.col("id") != hub)
+             .select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct())
+    if sketches is not None and near is not None:
+        sketched = stable_store(sketches(met.select("id")))
+        tried = (tried.join(sketched.toDF("a", "of_a"), "a").join(sketched.toDF("b", "of_b"), "b")
+                 .where(near(F.col("of_a"), F.col("of_b"))).select("a", "b"))
+    tried = stable_store(tried)
     links = stable_store(verify(tried))
     components = stable_store(connected_components(links))
 
@@ -93,7 +98,7 @@ def link_through_buckets(members: DataFrame, verify: Callable[[DataFrame], DataF
     open_rows = stable_store(placed.join(mixed.select("bucket"), "bucket"))
     alike = F.lit(True)
     if sketches is not None and near is not None:
-        open_rows = open_rows.join(sketches, "id")
+        open_rows = open_rows.join(sketched, "id")
         alike = near(F.col("l.sketch"), F.col("r.sketch"))
     left, right = open_rows.alias("l"), open_rows.alias("r")
     rest = (left.join(right, (F.col("l.bucket") == F.col("r.bucket"))

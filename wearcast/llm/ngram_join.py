@@ -169,8 +169,11 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str = "0.8", id_
         both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
         return both.where(_alike(words, share)("left", "right")).select("a", "b")
 
-    sketches = profiles.select("id", F.struct("n_shingles", "short").alias("sketch"))
-    components = link_through_buckets(members, verify, sketches, may_be_alike("short", SHORT_BITS)).toDF("class", "component_id")
+    def sketches(ids: DataFrame) -> DataFrame:
+        return profiles.join(ids, "id", "left_semi").select("id", F.struct("n_shingles", "short").alias("sketch"))
+
+    components = link_through_buckets(members, verify, sketches, may_be_alike("short", SHORT_BITS)).toDF(
+        "class", "component_id")
     of_class = classes.join(components, "class", "left").select(
         "n_shingles", "key_1", "key_2", F.coalesce("component_id", "class").alias("component_id"))
     placed = filled.drop("short", "parity").join(of_class, ["n_shingles", "key_1", "key_2"])
