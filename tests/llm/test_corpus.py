@@ -85,6 +85,26 @@ def test_line_dedup_keeps_the_first_of_alike_lines(spark):
     assert line_dedup.dedup_lines(docs.drop("n_removed").limit(0)).count() == 0
 
 
+def test_bitmaps_never_rule_out_alike_lines(spark):
+    random = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzé "))
+    lines = ["abcdefgh", "x" * 5000, "x" * 60]
+    for size in (20, 60, 200, 1000, 6000):
+        line = "".join(random.choice(letters, size)).strip().ljust(size, "z")
+        lines += [line, line[:int(size * 0.9)], line[:size // 2], (line[:200] + " ") * 30]
+    sets = [{line[i:i + 8] for i in range(len(line) - 7)} for line in lines]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    maps = line_dedup._bitmaps(table).cache()
+    near = line_dedup._may_be_alike(0.8)(F.col("l.sketch"), F.col("r.sketch"))
+    passed = {(r[0], r[1]) for r in maps.alias("l").join(maps.alias("r"), F.col("l.id") < F.col("r.id"))
+              .where(near).select("l.id", "r.id").collect()}
+    share = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in combinations(range(len(lines)), 2)}
+    alike = {pair for pair, s in share.items() if s >= 0.8}
+    assert len(alike) > 5 and alike <= passed
+    # Lines of several thousand different shingles fill their bitmaps and are left to the exact check.
+    assert not any(share[i, j] < 0.3 for i, j in passed if max(len(sets[i]), len(sets[j])) <= 1000)
+
+
 def test_bpe_equals_the_reference_tokenizer_and_round_trips(spark, odd):
     with open(RANKS, "rb") as file:
         ranks = bpe.parse_ranks(file.read())
