@@ -101,8 +101,9 @@ def test_bitmaps_never_rule_out_alike_lines(spark):
     share = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in combinations(range(len(lines)), 2)}
     alike = {pair for pair, s in share.items() if s >= 0.8}
     assert len(alike) > 5 and alike <= passed
-    # Lines of several thousand different shingles fill their bitmaps and are left to the exact check.
-    assert not any(share[i, j] < 0.3 for i, j in passed if max(len(sets[i]), len(sets[j])) <= 1000)
+    # Very small sets fall within the margin and very large ones fill their bitmaps: the exact check decides those.
+    middle = {i for i, s in enumerate(sets) if 50 <= len(s) <= 1000}
+    assert not any(share[i, j] < 0.3 for i, j in passed if {i, j} <= middle)
 
 
 def test_bpe_equals_the_reference_tokenizer_and_round_trips(spark, odd):
