@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -191,6 +192,24 @@ def test_licence_texts_match_in_equivalent_form(spark):
         (1, False, "MIT"), (1, True, "MIT"), (2, False, "MIT")]
 
 
+def test_full_licence_texts_and_headers_are_found_within_documents(spark):
+    texts = {(r["license_id"], r["text"]) for r in licenses.known_notices(spark).collect() if len(r["text"]) > 150}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"} <= {
+        i for i, _ in texts}
+    rows, want = [], set()
+    for n, (license_id, text) in enumerate(sorted(texts)):
+        for width, title in ((50, "A title"), (72, "A title"), (79, "A licence")):
+            doc_id = 100 * n + width
+            rows.append((doc_id, f"{title}\n\nCopyright (c) 2020 Someone\n\n" + textwrap.fill(text, width) + "\n\nmore"))
+            want.add((doc_id, 4, license_id))
+    rows += [(-1, "x\n# Licensed under the GNU General\n# Public Licence, version 2.\ny"),
+             (-2, "It is said to be licensed under the\nMIT License. So it is.")]
+    found = {tuple(r) for r in licenses.scan_documents(
+        spark.createDataFrame(rows, DOCS), licenses.known_notices(spark)).collect()}
+    assert want | {(-1, 1, "GPL-2.0")} <= found
+    assert {(i, name) for i, _, name in found} == {(i, name) for i, _, name in want} | {(-1, "GPL-2.0")}
+
+
 def test_quality_on_held_out_labels(spark, tiny, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = queries.document_quality(spark, sf001)
