@@ -234,3 +234,15 @@ def test_training_order_is_a_permutation_and_resumes(spark, tiny, tmp_path):
     assert sum(r["records"] for r in written) == len(rows)
     assert list(token_shards.read_from(folder, 700, 128, per_shard=500)) == [bytes(r["tokens"]) for r in rows[700:]]
     assert token_shards.in_training_order(token_shards.token_sequences(docs.limit(0), RANKS), 1).count() == 0
+
+
+def test_training_sequences_are_written_to_shards(spark, tiny):
+    rows = queries.training_sequences(spark, tiny).orderBy("slot").collect()
+    folder, names = rows[0]["path"].rsplit("/", 1)[0], {r["path"].rsplit("/", 1)[1] for r in rows}
+    assert names == {"shard-000000.bin"}
+    records = list(token_shards.read_from(folder, 0, len(rows[0]["tokens"])))
+    assert records == [bytes(r["tokens"]) for r in rows]
+    sequences = token_shards.token_sequences(spark.read.parquet(f"{tiny}/documents.parquet"), RANKS)
+    assert sorted(records) == sorted(bytes(r["tokens"]) for r in sequences.collect())
+    empty = token_shards.in_training_order(sequences.limit(0), 1)
+    assert token_shards.through_shards(empty, f"{folder}-empty").count() == 0

@@ -19,7 +19,7 @@ from wearcast.llm import (
     quality,
     token_shards,
 )
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import shared_folder, stable_store
 
 # One in this many documents is held out of training, by a checksum of its id.
 HOLD_OUT = 5
@@ -66,10 +66,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(slot, shard, place, doc_ids, n_tokens, tokens): all documents as token sequences in training order."""
+    """(slot, shard, place, doc_ids, n_tokens, tokens, path): all documents as token sequences in training order.
+
+    The sequences are written to binary shards in the shared folder; path names the file of each.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS)
     sequences = token_shards.token_sequences(_table(spark, data_dir, "documents"), ranks)
-    return token_shards.in_training_order(sequences, ORDER_KEY)
+    return token_shards.through_shards(
+        token_shards.in_training_order(sequences, ORDER_KEY), shared_folder(spark, "shards"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,10 +112,11 @@ def in_training_order(sequences: DataFrame, key: int, per_shard: int = SHARD_SEQ
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write each shard of ``in_training_order`` as one file of equal records; returns (shard, path, records).
+    """Write each shard of ``in_training_order`` as one file of equal records; returns (shard, path, records, width).
 
     ``folder`` is a URI that all executors can write to (file, hdfs, s3, gs).  A file gets its
     name only when complete, so a task that is run again replaces it by the same bytes.
+    width is the number of bytes of a record.
     """
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)
@@ -131,9 +132,31 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
             files.move(part, path := f"{root}/shard-{shard:06d}.bin")
-            yield pd.DataFrame({"shard": [shard], "path": [path], "records": [records]})
+            yield pd.DataFrame({"shard": [shard], "path": [path], "records": [records], "width": [len(tokens)]})
 
-    return ordered.select("shard", "tokens").mapInPandas(write, "shard int, path string, records long")
+    return ordered.select("shard", "tokens").mapInPandas(write, "shard int, path string, records long, width int")
+
+
+def through_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write the shards of ``in_training_order`` to ``folder`` at once; returns its rows with tokens read from there.
+
+    The added column path names the file of each row's shard.
+    """
+    width = write_shards(ordered, folder).agg(F.max("width")).first()[0]
+
+    @F.pandas_udf("binary")
+    def record(shards: pd.Series, places: pd.Series) -> pd.Series:
+        files, root = fs.FileSystem.from_uri(folder)
+        out = pd.Series(index=shards.index, dtype=object)
+        for shard, rows in places.groupby(shards):
+            with files.open_input_file(f"{root}/shard-{shard:06d}.bin") as file:
+                for i, place in rows.items():
+                    file.seek(place * width)
+                    out[i] = file.read(width)
+        return out
+
+    path = F.concat(F.lit(f"{folder}/shard-"), F.format_string("%06d", "shard"), F.lit(".bin"))
+    return ordered.drop("tokens").withColumns({"tokens": record("shard", "place"), "path": path})
 
 
 def read_from(folder: str, slot: int, width: int, per_shard: int = SHARD_SEQUENCES) -> Iterator[bytes]:
