@@ -86,6 +86,14 @@ def test_line_dedup_keeps_the_first_of_alike_lines(spark):
     assert line_dedup.dedup_lines(docs.drop("n_removed").limit(0)).count() == 0
 
 
+def test_short_lines_with_one_edit_are_alike(spark):
+    line = "the ferry leaves the northern harbour at nine every day"
+    rows = [(1, f"{line}\nfirst"), (2, f"{line.replace('harbour', 'harbor')}\nsecond"),
+            (3, f"{line.replace('nine', 'nixe')}\nthird"), (4, "the ferry leaves from another town than that\nfourth")]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: rows[0][1], 2: "second", 3: "third", 4: rows[3][1]}
+
+
 def test_bitmaps_never_rule_out_alike_lines(spark):
     random = np.random.default_rng(3)
     letters = np.array(list("abcdefghijklmnopqrstuvwxyzé "))
@@ -93,7 +101,8 @@ def test_bitmaps_never_rule_out_alike_lines(spark):
     for size in (20, 60, 200, 1000, 6000):
         line = "".join(random.choice(letters, size)).strip().ljust(size, "z")
         lines += [line, line[:int(size * 0.9)], line[:size // 2], (line[:200] + " ") * 30]
-    sets = [{line[i:i + 8] for i in range(len(line) - 7)} for line in lines]
+    size = line_dedup.SHINGLE
+    sets = [{line[i:i + size] for i in range(len(line) - size + 1)} for line in lines]
     table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     maps = line_dedup._bitmaps(table).cache()
     near = line_dedup._may_be_alike(0.8)(F.col("l.sketch"), F.col("r.sketch"))

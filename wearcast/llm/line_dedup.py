@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from wearcast.llm.linking import link_through_buckets
 from wearcast.operators.common import join_dimension, stable_store
 
-# Characters of a shingle.
-SHINGLE = 8
+# Characters of a shingle.  One changed character spoils this many shingles, so with longer ones a short
+# line would not be alike to itself with one edit: with 5, lines from 49 characters on are.
+SHINGLE = 5
 SIMILARITY = 0.8
 # Bands x rows of the signature: a pair at exactly SIMILARITY is found with probability
 # 1 - (1 - 0.8^4)^12 = 0.998, a pair at 0.2 with probability 0.02.
