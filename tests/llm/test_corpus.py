@@ -193,6 +193,14 @@ def test_personal_data_spans(spark):
     assert all(rows[i]["spans"] == "" for i in (2, 3, 4))
 
 
+def test_account_numbers_end_at_the_length_of_their_country(spark):
+    # Published sample numbers in a text made up for this test.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947", "DE89370400440532013000"]
+    text = "{} BIC COBADEFF, {} {} 2024 and {} EUR; not DE88 3704 0044 0532 0130 00".format(*numbers)
+    spans = pii.find_spans(spark.createDataFrame([(1, text)], DOCS)).where("kind = 'iban'").orderBy("start").collect()
+    assert [text[r["start"]:r["end"]] for r in spans] == numbers
+
+
 def test_licence_texts_match_in_equivalent_form(spark):
     rows = [(1, "Copyright 2020 Someone\nLICENCED under the MIT licence"), (2, "text\nReleased under the MIT License.\n"),
             (3, "a story about the MIT License"), (4, None), (5, "")]
