@@ -159,6 +159,13 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["n_tiles"]) for r in found] == [(1, 1, 1.0, 2)]
 
 
+def test_items_that_repeat_themselves_are_found(spark):
+    item = " ".join(["row row your boat"] * 8)
+    docs = spark.createDataFrame([(1, f"they sang {item} all day"), (2, "row row your boat, they sang")], DOCS)
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(1, 7, 1.0)]
+
+
 def test_embedding_links_match_all_pairs(spark, odd):
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 64))

@@ -83,8 +83,9 @@ class _Items:
         words, owner = word_hashes(texts, punctuation=False)
         self.ids = [i for i, _ in rows]
         self.words = np.split(words, np.searchsorted(owner, np.arange(1, len(rows))))
-        seeds = [(h, n) for n, w in enumerate(self.words) if len(w) >= shortest
-                 for h in np.unique(_window_hashes(w, shortest)).tolist()]
+        self.windows = [_window_hashes(w, shortest) if len(w) >= shortest else np.zeros(0, np.uint64)
+                        for w in self.words]
+        seeds = [(h, n) for n, found in enumerate(self.windows) for h in np.unique(found).tolist()]
         self.items_of: defaultdict[int, list[int]] = defaultdict(list)
         for h, n in seeds:
             self.items_of[h].append(n)
@@ -107,8 +108,9 @@ def _leaks(words: np.ndarray, windows: np.ndarray, hits: np.ndarray, items: _Ite
             places[n].append(at)
     for n, at in places.items():
         item = items.words[n]
-        if len({int(windows[a]) for a in at}) * shortest < coverage * len(item):
-            continue  # even seeds that never overlap would cover too little
+        shared = np.flatnonzero(np.isin(items.windows[n], windows[at]))
+        if len(np.unique(np.add.outer(shared, np.arange(shortest)))) < coverage * len(item):
+            continue  # tiles lie within the places of shared seeds, which cover too little
         # Only words inside a seed can be part of a tile; a unique word closes each gap.
         inside = np.unique(np.add.outer(at, np.arange(shortest)))
         gaps = np.flatnonzero(np.diff(inside) > 1) + 1
