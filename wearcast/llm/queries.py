@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from wearcast.llm import (
     bpe,
+    chunk_reuse,
     decontamination,
     embedding_dedup,
+    fill_middle,
     language_id,
     licenses,
     line_dedup,
@@ -99,3 +101,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(stats.where(~F.col("held_out")).join(labels, "doc_id"))
     return quality.score(stats, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256) of every document."""
+    rows = fill_middle.rearrange(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore(F.col("fim.output"), F.col("fim.form"))
+    return rows.select("doc_id", F.col("fim.n_units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                       F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def shared_chunk_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document, encoded with shared chunks and decoded."""
+    docs = _table(spark, data_dir, "documents")
+    vocabulary = chunk_reuse.shared_vocabulary(
+        docs, os.path.join(os.environ["TOKENIZER_DIR"], chunk_reuse.DEFAULT_VOCABULARY))
+    encoded = docs.select("doc_id", chunk_reuse.encode(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(chunk_reuse.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
