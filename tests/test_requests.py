@@ -5,6 +5,8 @@ import math
 
 import pyarrow.parquet as pq
 
+from wearcast.operators import requests
+from wearcast.operators.scoring import LinearModel
 from wearcast.plans import request_queries as q
 
 
@@ -71,3 +73,17 @@ def test_aligned_columns(spark, sf001):
     assert df.columns[:2] == ["request_id", "record_no"] and len(df.columns) == 13
     dec = q.decide_failure_risk(spark, sf001)
     assert dec.where("threshold < 0 OR threshold > 1").count() == 0
+
+
+def test_bodies_that_are_not_one_json_value_are_rejected(spark):
+    model = LinearModel(("x",), (0.0,), (0.0,), (1.0,), (1.0,), 0.0)
+    record = '{"records": [{"x": 1}]'
+    # Bodies made up for this test; only the first two are valid.
+    bodies = [record + "}", ' {"threshold": 0.5, "records": [{"x": "2", "other": [1, {"a": null}]}]}\n', record + "}] more",
+              record + "}],[1", record + "},1", record + "}, 0] x", record + "} {}", record, record + "}]", "", "null", "[]",
+              "1", '{"records": []}', "{'records': [{'x': 1}]}", None]
+    table = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "request_id long, body string")
+    parsed = requests.parse_requests(table.selectExpr("*", "current_timestamp() AS received_at"), model)
+    reasons = {r.request_id: r.reason for r in parsed.collect()}
+    assert [i for i, reason in reasons.items() if reason is None] == [0, 1]
+    assert len(reasons) == len(bodies)

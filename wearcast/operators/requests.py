@@ -39,8 +39,12 @@ def parse_requests(requests: DataFrame, model: LinearModel, dedupe: bool = True)
     (null when accepted). Redelivered copies of a request count once."""
     once = requests.dropDuplicates(["request_id"]) if dedupe else requests
     parsed = once.withColumn("_b", F.from_json(F.col("body"), BODY_SCHEMA, JSON_OPTIONS))
-    # from_json stops at the end of the first value; as the one element of a list, the body must end there.
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1, F.lit(False))
+    # from_json stops at the end of the first value.  As the first element of a list, a valid body is followed by
+    # whatever the list goes on with; one that holds more, or closes the list itself, fails one of these.
+    def list_length(rest: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(rest)))
+
+    one_value = F.coalesce((list_length("]") == 1) & (list_length(", 0]") == 2), F.lit(False))
     thr_text = F.col("_b.threshold")
     thr = number(thr_text)
     records = F.col("_b.records")
@@ -67,12 +71,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "body")
 
 
-def align_records(parsed: DataFrame, model: LinearModel) -> DataFrame:
+def align_records(parsed: DataFrame, model: LinearModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of accepted requests: request_id, record_no, the model's inputs in
-    model order (null when absent or null); unknown fields are dropped."""
+    model order (null when absent or null); unknown fields are dropped.  ``keep`` names further
+    columns of the request to carry along."""
     ok = parsed.where(F.col("reason").isNull())
-    x = ok.select("request_id", "threshold", F.posexplode("records").alias("record_no", "_r"))
-    return x.select("request_id", F.col("record_no").cast("int").alias("record_no"), "threshold",
+    x = ok.select("request_id", "threshold", *keep, F.posexplode("records").alias("record_no", "_r"))
+    return x.select("request_id", F.col("record_no").cast("int").alias("record_no"), "threshold", *keep,
                     *[number(F.col("_r").getItem(f)).alias(f) for f in model.features])
 
 

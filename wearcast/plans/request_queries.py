@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wearcast.operators import drift
 from wearcast.operators import requests as rq
-from wearcast.plans.prepared import fixed_model
+from wearcast.plans.prepared import fixed_model, training_rows
 from wearcast.sources.tables import read_table
 
 
@@ -50,3 +52,12 @@ def run_request_batch(spark: SparkSession, data_dir: str, out_dir: str) -> None:
         "request_id", "record_no", "proba", "pred", "message").write.mode("overwrite").parquet(
         os.path.join(out_dir, "scored"))
     rq.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and model input: the values sent for scoring against those of the training rows."""
+    model, parsed = _parsed(spark, data_dir)
+    sent = rq.align_records(parsed, model, keep=("received_at",)).withColumn(
+        "month", F.trunc(F.to_date("received_at"), "month"))
+    return drift.drift_report(drift.long_values(sent, model.features, "month"),
+                              drift.long_values(training_rows(spark, data_dir), model.features), "month")
