@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from wearcast.operators import drift
+from wearcast.operators import common, drift
 from wearcast.plans import request_queries
 from wearcast.plans.prepared import fixed_model, training_rows
 
@@ -16,7 +16,7 @@ def ks(a, b):
 
 @pytest.mark.parametrize("range_rows", [3, 1_000_000])
 def test_report_matches_brute_force(spark, monkeypatch, range_rows):
-    monkeypatch.setattr(drift, "RANGE_ROWS", range_rows)
+    monkeypatch.setattr(common, "RANGE_ROWS", range_rows)
     rng = random.Random(1)
     sent = [(month, f, rng.choice((None, 0.0, 0.0, rng.gauss(month, 1)))) for month in (1, 2, 3) for f in "ab" for _ in range(60)]
     sent += [(4, "a", 1.0), (4, "a", 2.0), (4, "b", None), (4, "c", 5.0)]

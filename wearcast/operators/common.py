@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # A dimension side is broadcast only when its row count is at most this.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Rows in one range of values.
+RANGE_ROWS = 1_000_000
+
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -41,6 +44,16 @@ def stable_store(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def in_ranges(df: DataFrame, columns, name: str) -> DataFrame:
+    """``df``, stored, with ``name`` (int): the range of ``columns`` that the row falls in, in ascending order.
+
+    Ranges hold about RANGE_ROWS rows each, so their number grows with the table and work on one
+    range stays small.  Rows with equal values share a range.
+    """
+    ranges = max(1, -(-df.count() // RANGE_ROWS))
+    return stable_store(df.repartitionByRange(ranges, *columns).withColumn(name, F.spark_partition_id()))
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path below the session's checkpoint folder, which the driver and all executors share.
 

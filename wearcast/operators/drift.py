@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import finite_or_null
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import in_ranges, stable_store
 from wearcast.operators.windows import UNB
 
-# Distinct values in one range; the number of ranges grows with the table.
-RANGE_ROWS = 1_000_000
-
 
 def long_values(rows: DataFrame, features: tuple[str, ...], *keys: str) -> DataFrame:
     """(keys, feature, value): one row per row and feature; null, NaN and infinite values are null."""
@@ -30,9 +27,7 @@ def with_count_below(counted: DataFrame, groups: list[str], value: str, count: s
 
     Needs one row per group and value.
     """
-    ranges = max(1, -(-counted.count() // RANGE_ROWS))
-    laid_out = stable_store(counted.repartitionByRange(ranges, *groups, value)
-                            .withColumn("_range", F.spark_partition_id()))
+    laid_out = in_ranges(counted, [*groups, value], "_range")
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(UNB, -1)
     offsets = laid_out.groupBy(*groups, "_range").agg(F.sum(count).alias("_total")).select(
         *groups, "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))

@@ -53,16 +53,29 @@ def build_feature_table(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW,
     return feature_frame(timeline, window, sensors, layout).drop("_horizon_end")
 
 
-def latest_machine_features(features: DataFrame, window: int = spec.DEFAULT_WINDOW,
-                            sensors=spec.SENSORS) -> DataFrame:
-    """Each machine's row with its latest datetime, features only.
+def latest_machine_features(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW,
+                            sensors=spec.SENSORS, layout: SeriesLayout = SeriesLayout()) -> DataFrame:
+    """The features of each machine's latest row, without the label.
 
-    A grouped ``max_by`` on a struct keeps this one partial aggregation per machine, so
-    a machine with many rows is reduced map-side before the shuffle.
+    Only a machine's last ``window`` rows enter them, so these are picked out by row number and
+    reduced in one aggregation; no rolling window is computed for the history before.
     """
-    names = spec.feature_names(window, sensors)
-    latest = features.groupBy(M).agg(F.max_by(F.struct(T, *names), F.col(T)).alias("_r"))
-    return latest.select(M, *[F.col(f"_r.{c}").alias(c) for c in [T, *names]])
+    sfx = spec.window_suffix(window)
+    last = W.index_series(timeline, layout).where(F.col("_idx") >= F.col("_n") - window)
+    totals = last.groupBy(M).agg(
+        F.max_by(F.struct(T, "past_failures", W.age_days().alias("age_days")), "_idx").alias("_at"),
+        F.sum("error_count").cast("double").alias(f"error_count_{sfx}"),
+        F.sum("maint_count").cast("double").alias(f"maint_count_{sfx}"),
+        *[how(s).alias(f"{s}_{stat}_{sfx}") for s in sensors
+          for stat, how in (("min", F.min), ("max", F.max), ("mean", F.avg))],
+        *[F.coalesce(F.stddev_pop(s), F.lit(0.0)).alias(f"{s}_std_{sfx}") for s in sensors])
+    derived = {f"error_per_maint_{sfx}": F.col(f"error_count_{sfx}") / (F.col(f"maint_count_{sfx}") + F.lit(1.0))}
+    for s in sensors:
+        mean = F.col(f"{s}_mean_{sfx}")
+        derived[f"{s}_range_{sfx}"] = F.col(f"{s}_max_{sfx}") - F.col(f"{s}_min_{sfx}")
+        derived[f"{s}_rstd_{sfx}"] = F.when(F.abs(mean) > F.lit(1e-8), F.col(f"{s}_std_{sfx}") / mean).otherwise(F.lit(0.0))
+    return totals.select(M, "_at.*", *[c for c in totals.columns if c not in (M, "_at")]).withColumns(derived).select(
+        M, T, *spec.feature_names(window, sensors))
 
 
 def label_frame(timeline: DataFrame, horizons, layout: SeriesLayout = SeriesLayout()) -> DataFrame:

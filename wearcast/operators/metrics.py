@@ -2,9 +2,8 @@
 
 Every curve metric reads one table of positive and negative counts per distinct score,
 cumulated in score order. A global running sum would run in one task, so the scores are
-cut into buckets at approximate quantile edges (even bucket sizes whatever the score
-distribution), bucket totals become offsets in a small table, and the running sums run
-inside each bucket. The metrics themselves are then aggregations over that table.
+laid out in ranges of even size, range totals become offsets in a small table, and the
+running sums run inside each range. The metrics themselves are then aggregations over that table.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import ratio_or_zero
+from wearcast.operators.common import in_ranges
 
 SPLIT_ORDER = ("train", "gap", "test", "all")
 UNB = Window.unboundedPreceding
@@ -31,22 +31,12 @@ def with_all_group(df: DataFrame, group: str = "split", all_name: str = "all") -
     return df.withColumn(group, F.explode(F.array(F.col(group), F.lit(all_name))))
 
 
-def score_buckets(df: DataFrame, score: str, n_buckets: int = 1024, out: str = "_bk") -> DataFrame:
-    """Bucket index by approximate score quantiles (equal scores share a bucket)."""
-    edges = df.agg(F.percentile_approx(F.col(score), [i / n_buckets for i in range(1, n_buckets)],
-                                       10 * n_buckets)).collect()[0][0] or []
-    uniq = sorted({float(e) for e in edges if e is not None and not math.isnan(e) and not math.isinf(e)})
-    splits = [-math.inf] + (uniq or [0.0]) + [math.inf]
-    return Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep").transform(df)
-
-
-def cumulative_counts(scored: DataFrame, group: str, label: str = "label", score: str = "proba",
-                      n_buckets: int = 1024) -> DataFrame:
+def cumulative_counts(scored: DataFrame, group: str, label: str = "label", score: str = "proba") -> DataFrame:
     """One row per (group, distinct score): pos, neg at that score; cum_pos, cum_neg at or
     below it; and the group's totals P and N."""
     d = scored.groupBy(group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    d = score_buckets(d, score, n_buckets)
+    d = in_ranges(d, [score], "_bk")
     totals = d.groupBy(group, "_bk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(group).orderBy("_bk").rowsBetween(UNB, -1)
     whole = Window.partitionBy(group)
@@ -87,10 +77,10 @@ def quantiles_from_cumulative(cum: DataFrame, group: str, score: str, probs) ->
             plan[(g, i)] = (r0, r1, pos - r0)
             for r in {r0, r1}:
                 bk = next(b for lo, hi, b, _ in bks if lo <= r < hi)
-                wanted.append((str(g), float(bk), int(r)))
+                wanted.append((str(g), bk, int(r)))
     if not wanted:
         return {}
-    tdf = spark.createDataFrame(sorted(set(wanted)), "_g string, _bk double, _r bigint")
+    tdf = spark.createDataFrame(sorted(set(wanted)), "_g string, _bk int, _r bigint")
     hits = c.withColumn("_g", F.col(group).cast("string")).join(F.broadcast(tdf), on=["_g", "_bk"]) \
         .where((F.col("_lt") <= F.col("_r")) & (F.col("_r") < F.col("_le"))) \
         .select("_g", "_r", F.col(score).alias("v")).collect()
@@ -241,9 +231,9 @@ def ks_best_threshold(scored: DataFrame, n_bins: int = 200, group: str = "split"
     return spark.createDataFrame(out, f"{group} string, ks double, threshold double")
 
 
-def ordered_rank(df: DataFrame, score: str, key: str, n_buckets: int = 1024) -> DataFrame:
+def ordered_rank(df: DataFrame, score: str, key: str) -> DataFrame:
     """``_rank``: 1 for the highest score, ties by smaller key, without a one-task sort."""
-    d = score_buckets(df, score, n_buckets)
+    d = in_ranges(df, [score], "_bk")
     totals = d.groupBy("_bk").agg(F.count(F.lit(1)).alias("_c"))
     above = Window.orderBy(F.col("_bk").desc()).rowsBetween(UNB, -1)
     offsets = totals.select("_bk", F.coalesce(F.sum("_c").over(above), F.lit(0)).alias("_off"))

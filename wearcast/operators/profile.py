@@ -162,7 +162,7 @@ def box_stats(df: DataFrame, cols, by: str) -> DataFrame:
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     wh = j.groupBy("sensor", by).agg(F.min(F.when(F.col("v") >= lo_f, F.col("v"))).alias("lower_whisker"),
                                       F.max(F.when(F.col("v") <= hi_f, F.col("v"))).alias("upper_whisker"))
-    j2 = j.join(wh, ["sensor", by])
+    j2 = j.join(F.broadcast(wh), ["sensor", by])
     outl = j2.groupBy("sensor", by).agg(F.count_if((F.col("v") < F.col("lower_whisker"))
                                                    | (F.col("v") > F.col("upper_whisker"))).alias("n_outliers"))
     return (quart.join(wh, ["sensor", by]).join(outl, ["sensor", by])
@@ -172,7 +172,7 @@ def box_stats(df: DataFrame, cols, by: str) -> DataFrame:
 
 def decile_event_rate(df: DataFrame, cols, label: str, approx: bool = False) -> DataFrame:
     """Label rate per quantile bin (edges at 0, 0.1, ..., 1; repeated edges merged; bins
-    right-closed, the first holding the minimum)."""
+    right-closed, the first holding the minimum).  A constant column has one bin from its value to itself."""
     spark = df.sparkSession
     probs = [i / 10 for i in range(11)]
     x = df.select(label, *[F.col(c).cast("double").alias(c) for c in cols])
@@ -192,4 +192,5 @@ def decile_event_rate(df: DataFrame, cols, label: str, approx: bool = False) ->
     agg = long.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double"))
                                              .alias("event_rate"), F.first("edges").alias("edges"))
     return agg.select("feature", "bin", F.try_element_at("edges", F.col("bin")).alias("lower"),
-                      F.try_element_at("edges", F.col("bin") + 1).alias("upper"), F.col("n").cast("long"), "event_rate")
+                      F.coalesce(F.try_element_at("edges", F.col("bin") + 1), F.element_at("edges", -1)).alias("upper"),
+                      F.col("n").cast("long"), "event_rate")

@@ -50,9 +50,12 @@ def null_timestamp_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def quarantine_bad_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows with a null datetime, each tagged with its table, as JSON text of the row."""
+    """Rows without a readable datetime, each tagged with its table, as JSON text of the row.
+
+    Given tables as stored, the text of an unreadable date is kept.
+    """
     return _union([
-        tables[name].where(F.col("datetime").isNull()).select(
+        tables[name].where(F.col("datetime").try_cast("timestamp_ntz").isNull()).select(
             F.lit(name).alias("table"), F.to_json(F.struct(*tables[name].columns)).alias("row"))
         for name in TIMED_TABLES if name in tables
     ])

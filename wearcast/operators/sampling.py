@@ -79,8 +79,11 @@ def stratified_folds(df: DataFrame, label: str, k: int = 3, seed: int = 42, keys
 
 
 def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, keys=KEY) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement: the first n in hash order."""
-    return hash_rank(df, keys, seed).where(F.col("_rank") <= F.lit(n)).drop("_rank")
+    """Exactly min(n, rows) rows without replacement: the first n in hash order.
+
+    Each task passes on at most n rows, so the rest is neither shuffled nor ranked.
+    """
+    return df.withColumn("_h", row_hash(keys, seed)).orderBy("_h", *keys).limit(n).drop("_h")
 
 
 class LabelError(ValueError):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast import spec
 from wearcast.operators import features as feat
 from wearcast.operators import windows
+from wearcast.operators.common import shared_folder
 from wearcast.plans.timeline_queries import ASSEMBLE_TIMELINE_SQL, assemble_timeline
 
 
@@ -15,7 +18,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_machine_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.latest_machine_features(build_feature_table(spark, data_dir))
+    return feat.latest_machine_features(assemble_timeline(spark, data_dir))
 
 
 def rolling_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +192,14 @@ WITH x AS (SELECT {', '.join(f'{_forward_sql(h)} AS f{h}, {_coded_sql(h)} AS c{h
     f"avg(c{h}) AS share_as_coded FROM x" for h in (24, 168, 336))
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str, window: int = spec.DEFAULT_WINDOW) -> None:
-    """Write the feature table as Parquet and its ordered feature list as JSON beside it."""
-    import json
-    import os
+def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        window: int = spec.DEFAULT_WINDOW) -> DataFrame:
+    """Write the feature table and, beside it, its ordered feature list as JSON; return the table as written.
 
-    table = feat.build_feature_table(assemble_timeline(spark, data_dir), window)
-    table.write.mode("overwrite").parquet(os.path.join(out_dir, "features"))
+    ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
+    out_dir = out_dir or shared_folder(spark, "feature-table")
+    feat.build_feature_table(assemble_timeline(spark, data_dir), window).write.parquet(f"{out_dir}/features")
     names = json.dumps({"features": spec.feature_names(window), "label": spec.label_name(window)})
-    spark.createDataFrame([(names,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(out_dir, "feature_list"))
+    spark.createDataFrame([(names,)], "value string").coalesce(1).write.text(f"{out_dir}/feature_list")
+    return spark.read.parquet(f"{out_dir}/features")

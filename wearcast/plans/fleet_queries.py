@@ -103,7 +103,7 @@ def component_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or shared_folder(spark, "component-risk")
     features = split_features(spark, data_dir)
-    train = stable_store(features.where(F.col("split") == "train"))
+    train = features.where(F.col("split") == "train")
     selection = select_on(train)
     chosen = selection.selected
     prep = Preprocessing(chosen, selection.medians, sel.fit_scaler(train, chosen, selection.medians))

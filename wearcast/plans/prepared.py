@@ -9,41 +9,46 @@ from pyspark.sql import functions as F
 from wearcast import spec
 from wearcast.operators import features as feat
 from wearcast.operators import sampling, scoring
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import shared_folder
 from wearcast.plans.timeline_queries import assemble_timeline
-from wearcast.sources.tables import MAINTENANCE_TABLES, read_raw, read_table
+from wearcast.sources.tables import MAINTENANCE_TABLES, read_table, table_path
 
 LABEL = spec.label_name(spec.DEFAULT_WINDOW)
 
 
-# Stored feature frames, reused by every query of the same session over the same input
+# Stored feature tables, reused by every query of the same session over the same input
 # files (keyed on their paths, sizes and modification times).
 _STORED: dict = {}
 
 
 def _signature(spark: SparkSession, data_dir: str) -> tuple:
-    """Path, size and modification time of every input file, as Spark's reader reports them."""
-    files = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    return tuple(read_raw(spark, data_dir, name).select(*files).distinct()
-                 .agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
-                 for name in MAINTENANCE_TABLES)
+    """Path, size and modification time of every input file, from the file listing alone."""
+    paths = [table_path(data_dir, name) for name in MAINTENANCE_TABLES]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(row)
 
 
 def clear_stored() -> None:
-    """Forget stored frames (each is unpersisted); the next query recomputes them."""
-    for df in _STORED.values():
-        df.unpersist()
+    """Forget stored tables; the next query computes them anew."""
     _STORED.clear()
 
 
 def split_features(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Feature rows (W = 336) with ``split`` from the chronological cut, stored once per
-    session and input."""
-    key = (spark.sparkContext.applicationId, data_dir, _signature(spark, data_dir), test_size)
+    """Feature rows (W = 336) with ``split`` from the chronological cut.
+
+    The feature table is written once per session and input, as Parquet in the shared folder, so
+    each later pass reads only the columns it needs.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, _signature(spark, data_dir))
     if key not in _STORED:
-        frame = stable_store(feat.feature_frame(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW))
-        _STORED[key] = stable_store(sampling.chronological_split(frame, test_size))
-    return _STORED[key]
+        path = shared_folder(spark, "features")
+        feat.feature_frame(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW).write.parquet(path)
+        _STORED[key] = {"path": path}
+    stored = _STORED[key]
+    if test_size not in stored:
+        stored[test_size] = sampling.chronological_split(spark.read.parquet(stored["path"]), test_size)
+    return stored[test_size]
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

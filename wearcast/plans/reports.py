@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast import spec
+from wearcast.functions import finite_or_null
 from wearcast.operators import explain, features as feat, metrics, quality, sampling, profile
 from wearcast.operators import model as mdl
 from wearcast.operators import selection as sel
@@ -40,9 +41,10 @@ def _union(frames):
 
 def timeline_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes, repeats, nulls, numeric summaries, event totals, time span and consistency
-    counts of the joined timeline, in one table."""
+    counts of the joined timeline, in one table.  NaN and infinite readings count as missing."""
     raw = read_tables(spark, data_dir)
-    tl = stable_store(assemble_timeline_compat(load_maintenance_tables(spark, data_dir)))
+    joined = assemble_timeline_compat(load_maintenance_tables(spark, data_dir))
+    tl = stable_store(joined.withColumns({s: finite_or_null(F.col(s)) for s in spec.SENSORS}))
     clean = stable_store(feat_free_timeline(spark, data_dir))
     span = quality.time_span(raw).select(
         "table", F.expr("unix_micros(CAST(first_datetime AS TIMESTAMP)) / 1e6").alias("first_epoch_s"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import drift
 from wearcast.operators import requests as rq
+from wearcast.operators.common import shared_folder, stable_store
 from wearcast.plans.prepared import fixed_model, training_rows
 from wearcast.sources.tables import read_table
 
@@ -43,15 +44,18 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.rejected(parsed)
 
 
-def run_request_batch(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write scored rows and rejected requests (with their reason) as Parquet."""
-    import os
+def run_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the scored records and the rejected requests with their reason; return the former as written.
 
+    ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
+    out_dir = out_dir or shared_folder(spark, "scored-requests")
     model, parsed = _parsed(spark, data_dir)
+    parsed = stable_store(parsed)
     rq.score_aligned(rq.align_records(parsed, model), model).select(
-        "request_id", "record_no", "proba", "pred", "message").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "scored"))
-    rq.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+        "request_id", "record_no", "proba", "pred", "message").write.parquet(f"{out_dir}/scored")
+    rq.rejected(parsed).write.parquet(f"{out_dir}/rejected")
+    return spark.read.parquet(f"{out_dir}/scored")
 
 
 def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def global_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's latest features scored by the fixed model and ranked by risk."""
     model = fixed_model(spark, data_dir)
-    latest = feat.latest_machine_features(feat.build_feature_table(assemble_timeline(spark, data_dir)))
+    latest = feat.latest_machine_features(assemble_timeline(spark, data_dir))
     scored = scoring.score_rows(latest, model)
     return scoring.rank_by_risk(scored).select("machineID", "datetime", "proba", "pred", "risk_rank")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearcast import spec
 from wearcast.operators import selection as sel
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import shared_folder
 from wearcast.plans.prepared import LABEL, split_features
 
 FEATURES = spec.feature_names(spec.DEFAULT_WINDOW)
@@ -54,7 +54,7 @@ def select_on(train: DataFrame, cols=FEATURES, vif_threshold: float = 5.0, max_n
 
 
 def _train(spark, data_dir) -> DataFrame:
-    return stable_store(split_features(spark, data_dir).where(F.col("split") == "train"))
+    return split_features(spark, data_dir).where(F.col("split") == "train")
 
 
 def fitted_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Selection]:
@@ -117,8 +117,27 @@ def approx_low_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame
     return _low_variance_rows(spark, data_dir, approx_rsd=0.02)
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_csv(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
+    """A short report as one CSV file with a header."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.option("header", True).csv(path)
+
+
+def write_selection(spark: SparkSession, s: Selection, out_dir: str) -> None:
+    """The selected features, the final VIF of those that passed that step, and the ones it dropped."""
+    write_csv(spark, [(f,) for f in s.selected], "selected_feature string", f"{out_dir}/selected_features")
+    write_csv(spark, [(f, float(v)) for f, v in s.stepwise.final_vif.items()], "feature string, VIF double",
+              f"{out_dir}/final_vif")
+    write_csv(spark, [(f, float(v)) for f, _, v in s.stepwise.dropped], "feature string, VIF_when_dropped double",
+              f"{out_dir}/dropped_by_vif")
+
+
+def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every feature with its VIF, whether it was kept, and why not; the selection reports are also written.
+
+    ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
     _, s = fitted_selection(spark, data_dir)
+    write_selection(spark, s, out_dir or shared_folder(spark, "feature-selection"))
     rows, pos = [], 0
     for c in FEATURES:
         r = s.reason(c)
@@ -151,8 +170,19 @@ def _caps(spark, data_dir, approx=False):
     return s.selected, caps, above, n
 
 
-def winsorize_class0(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_capped_rows(train: DataFrame, features, caps: dict, out_dir: str) -> None:
+    """The training rows with the upper tail of class 0 capped, and the cap of each feature."""
+    write_csv(train.sparkSession, [(f, caps[f]) for f in features], "feature string, cap double", f"{out_dir}/winsor_caps")
+    sel.winsorize(train, features, LABEL, caps).write.parquet(f"{out_dir}/capped_training_rows")
+
+
+def winsorize_class0(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cap of each selected feature and how many values it lowers; capped rows and caps are also written.
+
+    ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
     cols, caps, above, _ = _caps(spark, data_dir)
+    write_capped_rows(_train(spark, data_dir), cols, caps, out_dir or shared_folder(spark, "capped-rows"))
     return spark.createDataFrame([(c, caps[c], int(above[c])) for c in cols], "feature string, cap double, n_capped bigint")
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.operators import quality, timeline
-from wearcast.sources.tables import load_maintenance_tables, read_table, read_tables
+from wearcast.operators.common import shared_folder
+from wearcast.sources.tables import TIMED_TABLES, load_maintenance_tables, read_raw, read_table, read_tables
 
 _LABEL = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -46,7 +47,14 @@ def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_required_columns(spark, read_tables(spark, data_dir))
 
 
-def null_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_timestamp_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows without a readable datetime per table; the rows themselves are written to ``set_aside``.
+
+    ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
+    stored = {name: read_raw(spark, data_dir, name) for name in TIMED_TABLES}
+    quality.quarantine_bad_timestamps(stored).write.parquet(
+        f"{out_dir or shared_folder(spark, 'bad-timestamps')}/set_aside")
     return quality.null_timestamp_rows(read_tables(spark, data_dir))
 
 
@@ -217,14 +225,17 @@ TIME_SPAN_SQL = " UNION ALL ".join(
 )
 
 
-def run_timeline_job(spark: SparkSession, data_dir: str, out_dir: str, strict_ranges: bool = False) -> None:
-    """Check the inputs, then write the timeline, the rows quarantined for a bad datetime
-    (tagged with their table), the null-datetime report and the guard-range report."""
-    import os
+def run_timeline_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     strict_ranges: bool = False) -> DataFrame:
+    """Check the inputs, write the timeline, and return it as written.
 
+    Beside it go the rows set aside for a bad datetime (with their table), their counts and the
+    guard-range report.  ``out_dir`` is by default a new folder below the checkpoint folder.
+    """
+    out_dir = out_dir or shared_folder(spark, "timeline")
     tables = _tables(spark, data_dir)
-    ranges = quality.check_sensor_ranges(tables["telemetry"], strict=strict_ranges)
-    ranges.write.mode("overwrite").parquet(os.path.join(out_dir, "sensor_range_violations"))
-    quality.null_timestamp_rows(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "null_timestamp_rows"))
-    quality.quarantine_bad_timestamps(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    timeline.assemble_timeline(tables).write.mode("overwrite").parquet(os.path.join(out_dir, "timeline"))
+    quality.check_sensor_ranges(tables["telemetry"], strict=strict_ranges).write.parquet(
+        f"{out_dir}/sensor_range_violations")
+    null_timestamp_rows(spark, data_dir, out_dir).write.parquet(f"{out_dir}/null_timestamp_rows")
+    timeline.assemble_timeline(tables).write.parquet(f"{out_dir}/timeline")
+    return spark.read.parquet(f"{out_dir}/timeline")

@@ -2,7 +2,7 @@
 
 The four logs arrive as streams. Each micro-batch lands its rows (overwriting its own
 batch folder on retry), finds the machine buckets it touched, rebuilds the timeline,
-features and scores of exactly those buckets from everything landed so far, and
+features and scores of exactly those buckets from what has landed in them so far, and
 overwrites those buckets of the risk table. A late reading or event therefore revises
 the rows it affects, arrival order does not change the final table, and a restart from
 the checkpoint repeats at most the last batch, idempotently.
@@ -70,7 +70,8 @@ def _batch_writer(spark: SparkSession, machines: DataFrame, model: LinearModel,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("bucket", _bucket())
-        b.write.mode("overwrite").parquet(os.path.join(landing, f"batch={batch_id}"))
+        (b.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(os.path.join(landing, f"batch={batch_id}")))
         touched = [r["bucket"] for r in b.select("bucket").distinct().collect()]
         if not touched:
             return
