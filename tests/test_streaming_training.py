@@ -44,6 +44,27 @@ def test_machine_risk_stream_revises_late_rows(spark, tiny, tmp_path):
     assert got.exceptAll(exp).count() == 0
 
 
+def test_machine_risk_batch_scores_only_what_it_can_change(spark, tiny, tmp_path):
+    """The last day of one machine arrives in a second run: only its rows are scored again."""
+    telemetry = spark.read.parquet(f"{tiny}/telemetry.parquet").where("datetime IS NOT NULL")
+    machine, last = telemetry.groupBy("machineID").agg(F.max("datetime")).orderBy("machineID").first()
+    late = (F.col("machineID") == machine) & (F.col("datetime") > F.lit(last) - F.expr("INTERVAL 1 DAY"))
+    sources = {t: str(tmp_path / t) for t in ("telemetry", "errors", "maint", "failures")}
+    for name, folder in sources.items():
+        rows = telemetry.where(~late) if name == "telemetry" else spark.read.parquet(f"{tiny}/{name}.parquet")
+        rows.coalesce(1).write.parquet(folder)
+    model, machines = fixed_model(spark, tiny), read_table(spark, tiny, "machines")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    machine_risk.start_machine_risk_stream(spark, sources, machines, model, out, checkpoint).awaitTermination()
+    telemetry.where(late).coalesce(1).write.mode("append").parquet(sources["telemetry"])
+    machine_risk.start_machine_risk_stream(spark, sources, machines, model, out, checkpoint).awaitTermination()
+    found = machine_risk.read_risk(spark, out)
+    expected = scoring.score_rows(feat.build_feature_table(assemble_timeline(spark, tiny)), model).select(found.columns)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    batches = spark.read.parquet(f"{out}/risk").groupBy("batch").count().orderBy("batch").collect()
+    assert batches[-1]["count"] == telemetry.where(late).select("datetime").distinct().count()
+
+
 def test_request_stream_drops_redeliveries_and_resumes(spark, sf001, tmp_path):
     folder = tmp_path / "req"
     _split_reversed(os.path.join(sf001, "score_requests.parquet"), str(folder), "req", parts=2)

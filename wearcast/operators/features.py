@@ -18,9 +18,13 @@ M, T = "machineID", "datetime"
 
 
 def feature_frame(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW, sensors=spec.SENSORS,
-                  layout: SeriesLayout = SeriesLayout(), compat_counts: bool = False) -> DataFrame:
+                  layout: SeriesLayout = SeriesLayout(), compat_counts: bool = False,
+                  since: DataFrame | None = None) -> DataFrame:
     """Every timeline row with its 29 features, the forward label and horizon columns.
 
+    With ``since`` (machineID, since) only the rows of its machines from that datetime on: windows
+    are then computed over these rows and the ``window`` rows before them.
+
     Besides the public columns it keeps ``_horizon_end`` (datetime `window` rows later),
     which the chronological split needs. With ``compat_counts`` the event counts are
     doubled, as the legacy training computation counted them.
@@ -28,6 +32,10 @@ def feature_frame(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW, sensor
     sfx = spec.window_suffix(window)
     label = spec.label_name(window)
     x = W.index_series(timeline, layout)
+    if since is not None:
+        x = x.join(since, M)
+        first = x.where(F.col(T) >= F.col("since")).groupBy(M).agg(F.min("_idx").alias("_from"))
+        x = x.join(first, M).where(F.col("_idx") >= F.col("_from") - window).drop("_from", "since")
     x = W.chunk_series(x, back=window, ahead=window, layout=layout)
     x = W.running_sums(x, ["error_count", "maint_count", "failure_event"])
     x = W.rolling_sensor_columns(x, sensors, window)
@@ -43,6 +51,8 @@ def feature_frame(timeline: DataFrame, window: int = spec.DEFAULT_WINDOW, sensor
     )
     x = W.natives(x).withColumn(
         f"error_per_maint_{sfx}", F.col(f"error_count_{sfx}") / (F.col(f"maint_count_{sfx}") + F.lit(1.0)))
+    if since is not None:
+        x = x.join(since, M).where(F.col(T) >= F.col("since"))
     names = spec.feature_names(window, sensors)
     return x.select(M, T, *names, label, "horizon_complete", "_horizon_end")
 

@@ -1,11 +1,11 @@
 """Keep every reading's failure risk current while readings and events stream in.
 
-The four logs arrive as streams. Each micro-batch lands its rows (overwriting its own
-batch folder on retry), finds the machine buckets it touched, rebuilds the timeline,
-features and scores of exactly those buckets from what has landed in them so far, and
-overwrites those buckets of the risk table. A late reading or event therefore revises
-the rows it affects, arrival order does not change the final table, and a restart from
-the checkpoint repeats at most the last batch, idempotently.
+The four logs arrive as streams.  Each micro-batch lands its rows, partitioned by machine bucket,
+and finds the earliest new row of each machine in it.  Only a machine's rows from that time on can
+change, so only these are scored again, from the machine's landed rows, and appended to the risk
+table under the batch's number.  Readers take the latest score of each row.  A late reading or
+event thus revises the rows it affects, and arrival order does not change the result.  A batch that
+is repeated after a restart replaces its own files.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wearcast import spec
 from wearcast.operators import features as feat
 from wearcast.operators import scoring, timeline
+from wearcast.operators.common import stable_store
 from wearcast.operators.scoring import LinearModel
 from wearcast.sources.tables import SCHEMAS
 
@@ -57,11 +58,11 @@ def _tables_from_landed(landed: DataFrame, machines: DataFrame) -> dict:
     }
 
 
-def risk_of(landed: DataFrame, machines: DataFrame, model: LinearModel) -> DataFrame:
-    """proba and pred for every feature row built from the landed rows."""
-    tl = timeline.assemble_timeline(_tables_from_landed(landed, machines))
-    f = feat.build_feature_table(tl, spec.DEFAULT_WINDOW)
-    return scoring.score_rows(f, model).select("machineID", "datetime", "proba", "pred")
+def risk_since(landed: DataFrame, since: DataFrame, machines: DataFrame, model: LinearModel) -> DataFrame:
+    """proba and pred of the rows that machines have from the datetime in ``since`` (machineID, since) on."""
+    rows = timeline.assemble_timeline(_tables_from_landed(landed.join(since.select("machineID"), "machineID"), machines))
+    changed = feat.feature_frame(rows, spec.DEFAULT_WINDOW, since=since)
+    return scoring.score_rows(changed, model).select("machineID", "datetime", "proba", "pred")
 
 
 def _batch_writer(spark: SparkSession, machines: DataFrame, model: LinearModel, out_dir: str):
@@ -69,16 +70,17 @@ def _batch_writer(spark: SparkSession, machines: DataFrame, model: LinearModel,
     risk = os.path.join(out_dir, "risk")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("bucket", _bucket())
-        (b.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(landing, f"batch={batch_id}")))
-        touched = [r["bucket"] for r in b.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        all_landed = spark.read.parquet(landing).where(F.col("bucket").isin(touched))
-        scored = risk_of(all_landed.drop("bucket", "batch"), machines, model).withColumn("bucket", _bucket())
-        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(risk))
+        path = os.path.join(landing, f"batch={batch_id}")
+        (batch.withColumn("bucket", _bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(path))
+        arrived = spark.read.schema(f"{LANDED.toDDL()}, bucket int").parquet(path)
+        since = stable_store(arrived.where("datetime IS NOT NULL").groupBy("bucket", "machineID")
+                             .agg(F.min("datetime").alias("since")))
+        touched = [row["bucket"] for row in since.select("bucket").distinct().collect()]
+        landed = spark.read.schema(f"{LANDED.toDDL()}, batch long, bucket int").parquet(landing)
+        scored = risk_since(landed.where(F.col("bucket").isin(touched)).drop("bucket", "batch"), since.drop("bucket"),
+                            machines, model)
+        scored.write.mode("overwrite").parquet(os.path.join(risk, f"batch={batch_id}"))
 
     return write
 
@@ -106,4 +108,7 @@ def start_machine_risk_stream(spark: SparkSession, sources: dict, machines: Data
 
 
 def read_risk(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "risk")).select("machineID", "datetime", "proba", "pred")
+    """(machineID, datetime, proba, pred): the latest score of every reading."""
+    scores = spark.read.parquet(os.path.join(out_dir, "risk"))
+    latest = scores.groupBy("machineID", "datetime").agg(F.max_by(F.struct("proba", "pred"), "batch").alias("latest"))
+    return latest.select("machineID", "datetime", "latest.*")
