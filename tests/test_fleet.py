@@ -135,3 +135,10 @@ def test_component_risk(spark, sf001, tmp_path):
         assert abs(gradient[0]) < 1e-3
         for slope, b in zip(gradient[1:], model.coefficient, strict=True):
             assert abs(slope + (b > 0) - (b < 0)) < 1e-3 if b else abs(slope) < 1 + 1e-3
+
+
+def test_error_precursors_match_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        found = fleet_queries.error_precursors(spark, folder)
+        assert found.count() == 20
+        assert_same(found, duck(folder), fleet_queries.ERROR_PRECURSORS_SQL)

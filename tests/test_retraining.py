@@ -69,3 +69,23 @@ def test_random_split_with_own_share_and_seed(spark, tiny):
     assert rows.select("machineID", "datetime", "split").exceptAll(again.select("machineID", "datetime", "split")).isEmpty()
     with pytest.raises(ValueError, match="split"):
         training.training_split(spark, tiny, training.TrainingConfig(split="by machine"))
+
+
+def test_split_leakage(spark, tiny):
+    rows = {r.method: r for r in backtest.split_leakage_report(spark, tiny).collect()}
+    assert rows.keys() == {"random", "chronological"}
+    assert rows["chronological"].overlap_share == 0 and rows["random"].overlap_share > 0.9
+    for row in rows.values():
+        assert row.n_train > 0 and row.n_test >= row.n_pos_test
+        assert all(v is None or 0 <= v <= 1 for v in (row.auc_train, row.auc_test, row.ks_test))
+
+
+def test_overlap_counts_rows_on_both_sides(spark):
+    splits = ["train", "gap", "gap", "test", "test", "gap", "test", "gap", "gap", "gap", "train"]
+    table = spark.createDataFrame([(1, i, s) for i, s in enumerate(splits)] + [(2, 0, "test")],
+                                  "machineID long, hour long, split string").selectExpr(
+        "machineID", "split", "timestamp_ntz'2025-01-01' + make_dt_interval(0, hour) AS datetime")
+    for window in (1, 2, 4, 5, 12):
+        near = [any(s == "train" and abs(i - j) < window for j, s in enumerate(splits)) for i in (3, 4, 6)] + [False]
+        assert backtest.overlap_share(table, window) == sum(near) / 4
+    assert backtest.overlap_share(table.where("split = 'train'"), 3) is None

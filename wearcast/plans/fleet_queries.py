@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast import spec
 from wearcast.functions import normalize_label
-from wearcast.operators import alerts, metrics, survival
+from wearcast.operators import alerts, metrics, precursors, survival
 from wearcast.operators import model as mdl
 from wearcast.operators import selection as sel
 from wearcast.operators import windows as W
@@ -135,3 +135,37 @@ def component_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return (latest.select("machineID", "last.*").select("machineID", "datetime", chances(False))
             .select("machineID", "r.component", "datetime", "r.proba")
             .withColumn("risk_rank", F.row_number().over(order)))
+
+
+def error_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each component fails within 14 days of each logged error, against any other hour."""
+    return precursors.error_precursors(*(read_table(spark, data_dir, name) for name in ("errors", "failures", "telemetry")))
+
+
+_LABEL_SQL = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+ERROR_PRECURSORS_SQL = f"""
+WITH failed AS (
+  SELECT DISTINCT machineID, datetime AS at, {_LABEL_SQL.format(c="failure")} AS component FROM failures WHERE datetime IS NOT NULL),
+reported AS (SELECT machineID, max(datetime) AS last FROM telemetry GROUP BY machineID),
+instants AS (
+  SELECT DISTINCT machineID, datetime AS t, {_LABEL_SQL.format(c="errorID")} AS errorID FROM errors WHERE datetime IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT machineID, date_trunc('hour', datetime), 'base' FROM telemetry WHERE datetime IS NOT NULL),
+followed AS (
+  SELECT i.errorID, c.component, (
+    SELECT min(f.at) FROM failed f WHERE f.machineID = i.machineID AND f.component = c.component
+      AND f.at > i.t AND f.at <= i.t + INTERVAL 336 HOUR) AS next, i.t
+  FROM instants i JOIN reported r ON r.machineID = i.machineID AND i.t + INTERVAL 336 HOUR <= r.last
+  CROSS JOIN (SELECT unnest(['comp1', 'comp2', 'comp3', 'comp4']) AS component) c),
+counted AS (
+  SELECT errorID, component, count(*) AS n, count(next) AS n_followed,
+    avg(date_diff('microsecond', t, next) / 3.6e9) AS lead FROM followed GROUP BY ALL)
+SELECT e.errorID, c.component, coalesce(x.n, 0) AS n_errors, coalesce(x.n_followed, 0) AS n_followed,
+  x.lead AS mean_lead_hours, x.n_followed / nullif(x.n, 0) AS error_rate, b.n_followed / nullif(b.n, 0) AS base_rate,
+  x.n_followed / nullif(x.n, 0) / nullif(b.n_followed / nullif(b.n, 0), 0) AS lift
+FROM (SELECT unnest(['error1', 'error2', 'error3', 'error4', 'error5']) AS errorID) e
+CROSS JOIN (SELECT unnest(['comp1', 'comp2', 'comp3', 'comp4']) AS component) c
+LEFT JOIN counted x ON x.errorID = e.errorID AND x.component = c.component
+LEFT JOIN counted b ON b.errorID = 'base' AND b.component = c.component
+"""
