@@ -7,7 +7,7 @@ import pytest
 from oracle import assert_same, duck
 
 from wearcast import spec
-from wearcast.operators import alerts, survival
+from wearcast.operators import alerts, survival, tradeoff
 from wearcast.operators import model as mdl
 from wearcast.operators.scoring import load_linear_model, standardized
 from wearcast.operators.windows import SeriesLayout
@@ -142,3 +142,36 @@ def test_error_precursors_match_sql(spark, sf001, odd):
         found = fleet_queries.error_precursors(spark, folder)
         assert found.count() == 20
         assert_same(found, duck(folder), fleet_queries.ERROR_PRECURSORS_SQL)
+
+
+def test_threshold_tradeoff_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        found = fleet_queries.threshold_tradeoff(spark, folder)
+        assert_same(found, duck(folder), fleet_queries.THRESHOLD_TRADEOFF_SQL)
+        rows = found.orderBy("threshold_pct").collect()
+        assert [r.threshold_pct for r in rows] == list(range(101))
+        assert rows[0].n_alerts == split_features(spark, folder).select("machineID").distinct().count()
+        assert all(a.n_rows >= b.n_rows and a.n_caught >= b.n_caught for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("chunk_rows", [4, 65_536])
+def test_tradeoff_on_exact_thresholds(spark, chunk_rows):
+    rng = random.Random(8)
+    series = {m: [(rng.choice((k / 100, rng.random())), int(rng.random() < 0.5), int(rng.random() < 0.2), rng.random() < 0.7)
+                  for k in rng.choices(range(101), k=size)] for m, size in ((1, 90), (2, 1), (3, 30))}
+    table = [(m, START + dt.timedelta(hours=i), *row) for m, rows in series.items() for i, row in enumerate(rows)]
+    scored = spark.createDataFrame(table, "machineID long, datetime timestamp_ntz, proba double, label int, "
+                                          "failure_event int, horizon_complete boolean")
+    for found in tradeoff.threshold_tradeoff(scored, 4, SeriesLayout(chunk_rows=chunk_rows)).collect():
+        at = found.threshold_pct / 100
+        starts, leads, positive = [], [], 0
+        for rows in series.values():
+            on = [row[0] >= at for row in rows]
+            positive += sum(on)
+            starts += [rows[i] for i in range(len(rows)) if on[i] and not (i and on[i - 1])]
+            for i, row in enumerate(rows):
+                seen = [i - j for j in range(max(i - 4, 0), i) if on[j]]
+                leads += [max(seen)] if row[2] and seen else []
+        assert (found.n_rows, found.n_alerts, found.n_caught) == (positive, len(starts), len(leads))
+        assert found.n_false_alarms == sum(row[1] == 0 and row[3] for row in starts)
+        assert found.mean_lead_hours == (pytest.approx(sum(leads) / len(leads)) if leads else None)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from wearcast import spec
 from wearcast.functions import normalize_label
-from wearcast.operators import alerts, metrics, precursors, survival
+from wearcast.operators import alerts, metrics, precursors, scoring, survival, tradeoff
 from wearcast.operators import model as mdl
 from wearcast.operators import selection as sel
 from wearcast.operators import windows as W
 from wearcast.operators.common import shared_folder, stable_store
 from wearcast.plans.model_queries import Preprocessing, linear_model
-from wearcast.plans.prepared import scored_features, split_features
+from wearcast.plans.prepared import LABEL, fixed_model, scored_features, split_features
 from wearcast.plans.scored_queries import SCORE_FEATURE_ROWS_SQL
 from wearcast.plans.selection_queries import select_on
 from wearcast.plans.timeline_queries import ASSEMBLE_TIMELINE_SQL, assemble_timeline
@@ -169,3 +169,34 @@ CROSS JOIN (SELECT unnest(['comp1', 'comp2', 'comp3', 'comp4']) AS component) c
 LEFT JOIN counted x ON x.errorID = e.errorID AND x.component = c.component
 LEFT JOIN counted b ON b.errorID = 'base' AND b.component = c.component
 """
+
+
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, false alarms and failures caught by the fixed model at each threshold from 0 to 1."""
+    scored = scoring.score_rows(split_features(spark, data_dir), fixed_model(spark, data_dir)).select(
+        *spec.KEY, "proba", F.col(LABEL).alias("label"), "horizon_complete")
+    flags = assemble_timeline(spark, data_dir).select(*spec.KEY, "failure_event")
+    return tradeoff.threshold_tradeoff(scored.join(flags, list(spec.KEY)))
+
+
+THRESHOLD_TRADEOFF_SQL = f"""
+WITH rows AS MATERIALIZED (
+  SELECT machineID, datetime, proba, label, failure_event, row_number() OVER m AS i,
+    count(*) OVER (PARTITION BY machineID) AS n, lag(proba, 1, -1) OVER m AS before
+  FROM ({SCORE_FEATURE_ROWS_SQL}) JOIN ({ASSEMBLE_TIMELINE_SQL}) USING (machineID, datetime)
+  WINDOW m AS (PARTITION BY machineID ORDER BY datetime)),
+steps AS (SELECT CAST(range AS INTEGER) AS pct, range / 100 AS t FROM range(101)),
+alerts AS (
+  SELECT pct, count(*) AS n_rows, count(*) FILTER (WHERE before < t) AS n_alerts,
+    count(*) FILTER (WHERE before < t AND label = 0 AND n - i >= 336) AS n_false_alarms
+  FROM steps JOIN rows ON proba >= t GROUP BY pct),
+announced AS (
+  SELECT pct, f.machineID, f.i, date_diff('microsecond', min(r.datetime), any_value(f.datetime)) / 3.6e9 AS lead
+  FROM rows f JOIN rows r ON f.failure_event = 1 AND r.machineID = f.machineID AND r.i BETWEEN f.i - 336 AND f.i - 1
+  JOIN steps ON r.proba >= t GROUP BY ALL),
+caught AS (SELECT pct, count(*) AS n_caught, avg(lead) AS mean_lead_hours FROM announced GROUP BY pct)
+SELECT pct AS threshold_pct, coalesce(n_rows, 0) AS n_rows, coalesce(n_alerts, 0) AS n_alerts,
+  coalesce(n_false_alarms, 0) AS n_false_alarms, (SELECT count(*) FROM rows WHERE failure_event = 1) AS n_failures,
+  coalesce(n_caught, 0) AS n_caught, mean_lead_hours
+FROM steps LEFT JOIN alerts USING (pct) LEFT JOIN caught USING (pct)
+"""
