@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearcast import spec
 from wearcast.operators import features as feat
-from wearcast.operators import windows
+from wearcast.operators import time_frames, windows
 from wearcast.operators.common import shared_folder
 from wearcast.plans.timeline_queries import ASSEMBLE_TIMELINE_SQL, assemble_timeline
 
@@ -29,6 +29,11 @@ def rolling_sensor_stats_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.rolling_sensor_stats_time(assemble_timeline(spark, data_dir), hours=336)
 
 
+def rolling_sensor_stats_hours_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As rolling_sensor_stats_hours, for machines with very long or dense histories."""
+    return time_frames.rolling_sensor_stats_chunked(assemble_timeline(spark, data_dir), hours=336)
+
+
 def rolling_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.rolling_event_counts(assemble_timeline(spark, data_dir), spec.DEFAULT_WINDOW)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast import spec
-from wearcast.operators import explain, metrics, scoring
+from wearcast.operators import calibration, explain, metrics, scoring
 from wearcast.operators import features as feat
 from wearcast.operators.common import shared_folder, stable_store
 from wearcast.plans.feature_queries import feature_table_sql
@@ -25,6 +25,12 @@ def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_features(spark, data_dir).select("machineID", "datetime", "label", "split", "proba", "pred")
 
 
+def calibrated_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row's score with the failure rate that the training rows show for such scores."""
+    rows = scored_features(spark, data_dir).select("machineID", "datetime", "split", "label", "proba")
+    return calibration.calibrate(rows, rows.where(F.col("split") == "train"))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(metrics.cumulative_counts(_scored_by_split(spark, data_dir), "split"))
 
