@@ -29,11 +29,8 @@ from pyspark.sql import functions as F
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Tables of encoded pieces and of token pairs are emptied at this many entries, which bounds memory.
+# Tables of states and encoded pieces are emptied at this many entries, which bounds memory.
 TABLE_LIMIT = 300_000
-# States take far more memory, and those met first are the ones most often met again: once the table
-# holds this many, further states are made each time they are needed.
-STATE_LIMIT = 80_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -55,9 +52,7 @@ class _State(dict):
         self.transducer, self.branches = transducer, branches
 
     def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
-        step = self.transducer.step(self.branches, byte)
-        if len(self.transducer.states) < STATE_LIMIT:
-            self[byte] = step
+        self[byte] = step = self.transducer.step(self.branches, byte)
         return step
 
 
@@ -69,16 +64,17 @@ class Transducer:
         self.tokens = {i: token for token, i in ranks.items()}
         self.running = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
-        self.follows: dict[int, bool] = {}
+        self.reset()
+
+    def reset(self) -> None:
+        self.follows: dict[tuple[int, int], bool] = {}
         self.states: dict[tuple, _State] = {}
         self.start = self._state(((b"", -1, ()),))
 
     def _state(self, branches: tuple) -> _State:
         state = self.states.get(branches)
         if state is None:
-            state = _State(self, branches)
-            if len(self.states) < STATE_LIMIT:
-                self.states[branches] = state
+            state = self.states[branches] = _State(self, branches)
         return state
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -108,7 +104,7 @@ class Transducer:
         """
         if left < 0:
             return True
-        pair = left * len(self.ranks) + right
+        pair = (left, right)
         known = self.follows.get(pair)
         if known is None:
             before, after = self._edge(left, True), self._edge(right, False)
@@ -152,8 +148,8 @@ class Transducer:
     def encode(self, data: bytes) -> tuple[int, ...]:
         if data in self.ranks:
             return (self.ranks[data],)
-        if len(self.follows) > TABLE_LIMIT:
-            self.follows.clear()
+        if len(self.states) > TABLE_LIMIT or len(self.follows) > TABLE_LIMIT:
+            self.reset()
         state, ids = self.start, []
         for byte in data:
             state, written = state[byte]
