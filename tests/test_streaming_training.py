@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wearcast.operators import features as feat
 from wearcast.operators import model as mdl
 from wearcast.operators import scoring
-from wearcast.plans import model_queries, request_queries, training
+from wearcast.plans import model_queries, request_queries, stream_queries, training
 from wearcast.plans.prepared import LABEL, fixed_model, split_features
 from wearcast.plans.selection_queries import select_on
 from wearcast.plans.timeline_queries import assemble_timeline
@@ -81,6 +81,20 @@ def test_request_stream_drops_redeliveries_and_resumes(spark, sf001, tmp_path):
     assert got.exceptAll(exp).count() == 0
 
 
+def _as_folders(spark, source, target, names):
+    """Copies of tables in which each is a folder of two files."""
+    for name in names:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_request_stream_reads_tables_stored_as_folders(spark, tiny, tmp_path):
+    folder = _as_folders(spark, tiny, tmp_path, ["score_requests", "scoring_model"])
+    found = stream_queries.score_request_stream(spark, folder)
+    expected = request_queries.score_request_batch(spark, tiny)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
+
+
 def test_training_job_laws_and_round_trip(spark, sf001, tmp_path):
     out = str(tmp_path / "run")
     row = training.train_failure_model(spark, sf001, out_dir=out).first()

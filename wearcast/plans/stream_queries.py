@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.plans.prepared import fixed_model
-from wearcast.sources.tables import read_table
+from wearcast.sources.tables import read_table, table_pattern
 from wearcast.streaming import machine_risk, request_stream
 
 
@@ -22,8 +22,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "request-stream")
-    q = request_stream.start_request_stream(spark, data_dir, fixed_model(spark, data_dir), out,
-                                            os.path.join(out, "_checkpoint"), file_glob="score_requests.parquet")
+    q = request_stream.start_request_stream(spark, table_pattern(data_dir, "score_requests"),
+                                            fixed_model(spark, data_dir), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
     return request_stream.read_scored(spark, out)
 
