@@ -95,6 +95,15 @@ def test_request_stream_reads_tables_stored_as_folders(spark, tiny, tmp_path):
     assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
 
 
+def test_machine_risk_stream_reads_tables_stored_as_folders(spark, tiny, tmp_path):
+    folder = _as_folders(spark, tiny, tmp_path,
+                         ["telemetry", "errors", "maint", "failures", "machines", "scoring_model"])
+    found = stream_queries.stream_machine_risk(spark, folder)
+    expected = scoring.score_rows(feat.build_feature_table(assemble_timeline(spark, tiny)),
+                                  fixed_model(spark, tiny)).select(found.columns)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
+
+
 def test_training_job_laws_and_round_trip(spark, sf001, tmp_path):
     out = str(tmp_path / "run")
     row = training.train_failure_model(spark, sf001, out_dir=out).first()

@@ -31,9 +31,8 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_machine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "machine-risk")
     tables = ("telemetry", "errors", "maint", "failures")
-    q = machine_risk.start_machine_risk_stream(spark, {t: data_dir for t in tables},
+    q = machine_risk.start_machine_risk_stream(spark, {t: table_pattern(data_dir, t) for t in tables},
                                                read_table(spark, data_dir, "machines"), fixed_model(spark, data_dir),
-                                               out, os.path.join(out, "_checkpoint"),
-                                               globs={t: f"{t}.parquet" for t in tables})
+                                               out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
     return machine_risk.read_risk(spark, out)
