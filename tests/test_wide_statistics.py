@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from wearcast.operators import quantiles
+from wearcast.operators import selection as sel
 
 
 def test_each_pass_for_quantiles_sends_on_a_bounded_number_of_counts(spark, monkeypatch):
@@ -24,3 +25,11 @@ def test_each_pass_for_quantiles_sends_on_a_bounded_number_of_counts(spark, monk
         assert found["v", g]["q"] == pytest.approx(list(np.quantile([v for k, v, _ in rows if k == g], probs)), rel=1e-9)
         assert found["none", g] == {"n": 0, "q": [None] * 4}
     assert max(len(cells) for each in sent for cells in each.values()) <= 2 * 64
+
+
+def test_screening_compares_no_distinct_values(spark, monkeypatch):
+    """Whether a column has one value only is known from its smallest and largest."""
+    monkeypatch.setattr(sel, "distinct_counts", lambda *_: pytest.fail("distinct values were counted"))
+    frame = spark.createDataFrame([(1.0, None, 2.0), (1.0, None, 3.0), (None, None, 3.0)], "a double, b double, c double")
+    screen = sel.screen_columns(frame, ["a", "b", "c"])
+    assert [screen.constant(c) for c in "abc"] == [True, True, False] and screen.null_share("a") == pytest.approx(1 / 3)
