@@ -1,12 +1,42 @@
 """Statistics of many columns at once: exact, and in few passes whatever the number of columns or rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from wearcast.operators import quantiles
+from wearcast.operators import profile, quantiles
 from wearcast.operators import selection as sel
 
 
+def _jobs(spark, name, work):
+    """What ``work`` returns, and the number of jobs it ran."""
+    spark.sparkContext.setJobGroup(name, name)
+    found = work()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext.setJobGroup("", "")
+    return found, jobs
+
+
+def test_correlations_of_many_columns_take_one_pass(spark):
+    rng = np.random.default_rng(3)
+    values = pd.DataFrame(rng.normal(1e6, 1.0, (500, 28)), columns=[f"c{i}" for i in range(28)])
+    values["c1"] += values["c0"]
+    values["same"] = 7.1
+    values["gaps"] = values["c0"].where(values.index % 3 > 0)
+    frame = spark.createDataFrame(values).withColumn("gaps", F.expr("if(isnan(gaps), null, gaps)"))
+    found, jobs = _jobs(spark, "correlations", lambda: profile.correlation_matrix(frame, frame.columns).collect())
+    wanted = values.corr()
+    for r in found:
+        n = int((values[r.col_a].notna() & values[r.col_b].notna()).sum())
+        assert r.n_pairs == n
+        if "same" in (r.col_a, r.col_b):
+            assert r["corr"] is None
+        else:
+            assert r["corr"] == pytest.approx(wanted.loc[r.col_a, r.col_b], abs=1e-8)
+    assert jobs <= 6
+
+
 def test_each_pass_for_quantiles_sends_on_a_bounded_number_of_counts(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_GATHERED", 50)
     sent, count = [], quantiles._count_cells

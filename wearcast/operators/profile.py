@@ -7,9 +7,14 @@ bin; wide one-row aggregates are turned into rows with ``explode`` over a small
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.operators.common import row_blocks
 from wearcast.operators.quantiles import exact_quantiles
 
 
@@ -64,30 +69,47 @@ def pearson(a: Column, b: Column) -> tuple[Column, Column]:
     return corr, F.regr_count(b, a)
 
 
-def correlation_matrix(df: DataFrame, cols, batch: int = 60) -> DataFrame:
+def _pair_sums(cols, centres):
+    """Per block of rows and pair of columns: the number of rows that have both values, and their sums and products."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        i, j = (x.ravel() for x in np.indices((len(cols), len(cols))))
+        for block in row_blocks(batches):
+            present = np.column_stack([np.asarray(block[c].is_valid(), float) for c in cols])
+            x = np.column_stack([block[c].fill_null(m).to_numpy() - m for c, m in zip(cols, centres)])
+            both, first, squares, products = (m.ravel() for m in (
+                present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x))
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (i, j, both, first, squares, products)],
+                                             ["i", "j", "n", "x", "xx", "xy"])
+    return sums
+
+
+def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Every ordered pair (col_a, col_b) with its pairwise-complete Pearson correlation.
 
-    Unordered pairs are computed in batches of aggregates over the same input and mirrored.
+    One pass sums the products of all pairs as matrices.  Values are taken relative to their column's
+    minimum, so that large values with a small spread lose no digits.
     """
     spark = df.sparkSession
     x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    values = {}
-    for k in range(0, len(pairs), batch):
-        chunk = pairs[k:k + batch]
-        aggs = []
-        for i, j in chunk:
-            corr, n = pearson(F.col(cols[i]), F.col(cols[j]))
-            aggs += [corr.alias(f"c{i}_{j}"), n.alias(f"n{i}_{j}")]
-        row = x.agg(*aggs).collect()[0]
-        for i, j in chunk:
-            c = row[f"c{i}_{j}"]
-            if c is not None and i == j:
-                c = 1.0
-            if c is not None:
-                c = max(-1.0, min(1.0, c))
-            values[(i, j)] = values[(j, i)] = (c, int(row[f"n{i}_{j}"] or 0))
-    out = [(cols[i], cols[j], *values[(i, j)]) for i in range(len(cols)) for j in range(len(cols))]
+    centres = [m or 0.0 for m in x.agg(*[F.min(c) for c in cols]).first()]
+    sums = x.mapInArrow(_pair_sums(cols, centres), "i long, j long, n double, x double, xx double, xy double")
+    total = {(r["i"], r["j"]): r for r in sums.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")]).collect()}
+
+    def spread(pair) -> float:
+        """Sum of squared deviations of the pair's first column; what is left of equal values by rounding is 0."""
+        r = total[pair]
+        left = r["xx"] - r["x"] ** 2 / r["n"]
+        return 0.0 if left <= 1e-13 * r["xx"] else left
+
+    out = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            n, corr = int(total[i, j]["n"]) if total else 0, None
+            if n > 1 and (scale := spread((i, j)) * spread((j, i))):
+                corr = (total[i, j]["xy"] - total[i, j]["x"] * total[j, i]["x"] / n) / scale ** 0.5
+                corr = 1.0 if i == j else max(-1.0, min(1.0, corr))
+            out.append((a, b, corr, n))
     return spark.createDataFrame(out, "col_a string, col_b string, corr double, n_pairs bigint")
 
 
