@@ -63,3 +63,13 @@ def test_screening_compares_no_distinct_values(spark, monkeypatch):
     frame = spark.createDataFrame([(1.0, None, 2.0), (1.0, None, 3.0), (None, None, 3.0)], "a double, b double, c double")
     screen = sel.screen_columns(frame, ["a", "b", "c"])
     assert [screen.constant(c) for c in "abc"] == [True, True, False] and screen.null_share("a") == pytest.approx(1 / 3)
+
+
+def test_event_rates_of_bins(spark):
+    frame = spark.createDataFrame([(float(i), 1.5, None if i == 7 else i // 50) for i in range(100)],
+                                  "x double, same double, y int")
+    found = {(r.feature, r.bin): r for r in profile.decile_event_rate(frame, ["x", "same"], "y").collect()}
+    assert [found["x", k].n for k in range(1, 11)] == [10] * 10
+    assert [found["x", k].event_rate for k in (1, 5, 6, 10)] == [0.0, 0.0, 1.0, 1.0]
+    only = found["same", 1]
+    assert (only.lower, only.upper, only.n, only.event_rate) == (1.5, 1.5, 100, pytest.approx(50 / 99))

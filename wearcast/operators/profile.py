@@ -192,12 +192,30 @@ def box_stats(df: DataFrame, cols, by: str) -> DataFrame:
                     F.col("n_outliers").cast("long")))
 
 
+def _bin_counts(cols, edges: dict, label: str):
+    """Per block of rows, column and bin: rows, rows with a label, and the sum of their labels."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches):
+            labelled = np.asarray(block[label].is_valid(), float)
+            events = block[label].fill_null(0).to_numpy()
+            for c in cols:
+                has = np.asarray(block[c].is_valid())
+                bins = np.maximum(np.searchsorted(edges[c], block[c].drop_null().to_numpy()), 1)
+                n = np.bincount(bins, minlength=1)
+                filled = np.flatnonzero(n)
+                sums = [np.bincount(bins, v[has], len(n))[filled] for v in (labelled, events)]
+                yield pa.RecordBatch.from_arrays([pa.array([c] * len(filled), pa.string()), pa.array(filled, pa.int32()),
+                                                  pa.array(n[filled], pa.int64()), *map(pa.array, sums)],
+                                                 ["feature", "bin", "n", "labelled", "events"])
+    return count
+
+
 def decile_event_rate(df: DataFrame, cols, label: str, approx: bool = False) -> DataFrame:
     """Label rate per quantile bin (edges at 0, 0.1, ..., 1; repeated edges merged; bins
     right-closed, the first holding the minimum).  A constant column has one bin from its value to itself."""
     spark = df.sparkSession
     probs = [i / 10 for i in range(11)]
-    x = df.select(label, *[F.col(c).cast("double").alias(c) for c in cols])
+    x = df.select(F.col(label).cast("double").alias(label), *[F.col(c).cast("double").alias(c) for c in cols])
     if approx:
         row = x.agg(*[F.percentile_approx(c, probs, 10_000).alias(c) for c in cols]).collect()[0]
         edges = {c: sorted(set(row[c])) if row[c] else [] for c in cols}
@@ -206,13 +224,12 @@ def decile_event_rate(df: DataFrame, cols, label: str, approx: bool = False) ->
         edges = {c: sorted({v for v in res[(c, None)]["q"] if v is not None}) for c in cols}
     etab = spark.createDataFrame([(c, [float(e) for e in edges[c]]) for c in cols if edges[c]],
                                  "feature string, edges array<double>")
-    long = x.select(label, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v"))
-                                               for c in cols])).alias("p")).select(label, "p.*")
-    long = long.where(F.col("v").isNotNull()).join(F.broadcast(etab), "feature")
-    below = F.size(F.filter(F.col("edges"), lambda e: e < F.col("v")))
-    long = long.withColumn("bin", F.greatest(below, F.lit(1)).cast("int"))
-    agg = long.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double"))
-                                             .alias("event_rate"), F.first("edges").alias("edges"))
+    known = [c for c in cols if edges[c]]
+    counted = x.mapInArrow(_bin_counts(known, edges, label),
+                           "feature string, bin int, n long, labelled double, events double")
+    agg = counted.groupBy("feature", "bin").agg(
+        F.sum("n").alias("n"), F.try_divide(F.sum("events"), F.sum("labelled")).alias("event_rate"),
+    ).join(F.broadcast(etab), "feature")
     return agg.select("feature", "bin", F.try_element_at("edges", F.col("bin")).alias("lower"),
                       F.coalesce(F.try_element_at("edges", F.col("bin") + 1), F.element_at("edges", -1)).alias("upper"),
                       F.col("n").cast("long"), "event_rate")
