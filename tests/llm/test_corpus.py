@@ -270,3 +270,32 @@ def test_training_sequences_are_written_to_shards(spark, tiny):
     assert sorted(records) == sorted(bytes(r["tokens"]) for r in sequences.collect())
     empty = token_shards.in_training_order(sequences.limit(0), 1)
     assert token_shards.through_shards(empty, f"{folder}-empty").count() == 0
+
+
+def test_rows_with_unlike_marks_never_become_candidates(spark):
+    """One bucket of 60 rows in three groups: only rows of one group are compared, and each group is found."""
+    members = spark.createDataFrame([(7, i, i % 3) for i in range(60)], "bucket long, id long, mark long")
+    seen = []
+
+    def verify(pairs):
+        seen.extend((r["a"], r["b"]) for r in pairs.collect())
+        return pairs
+
+    found = dict(linking.link_marked_rows(members, verify, lambda a, b: a == b, lambda pairs: pairs).collect())
+    assert found == {i: i % 3 for i in range(60)}
+    assert seen and all(a < b and a % 3 == b % 3 for a, b in seen)
+
+
+def test_marks_of_alike_lines_agree(spark):
+    random = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz "))
+    lines = ["".join(random.choice(letters, size)) for size in (60, 120, 250, 250, 600) for _ in range(20)]
+    edited = [line[:len(line) // 2] + "#" + line[len(line) // 2 + 1:] for line in lines]
+    table = spark.createDataFrame(list(enumerate(lines + edited)), "line_id long, line string")
+    marks = dict(line_dedup._signatures(table).select("id", "mark").distinct().collect())
+    pairs = [(marks[i], marks[i + len(lines)]) for i in range(len(lines))]
+    unlike = [(marks[i], marks[i + 1]) for i in range(len(lines) - 1)]
+    differing = spark.createDataFrame(pairs + unlike, "a long, b long").select(
+        line_dedup._marks_agree(F.col("a"), F.col("b"))).collect()
+    assert all(r[0] for r in differing[:len(pairs)])
+    assert sum(r[0] for r in differing[len(pairs):]) < len(unlike) / 10
