@@ -78,3 +78,21 @@ def test_past_failures_compat_hand_case(spark):
     compat = [r.past_failures for r in feat.past_failure_count_compat(tl).orderBy("machineID", "datetime").collect()]
     assert plain == [0, 0, 1, 0, 0, 1]
     assert compat == [0, 0, 1, 2, 0, 1]
+
+
+def test_sensor_windows_of_a_chunk_are_worked_out_together(spark):
+    """No window expression per sensor and statistic; gaps, large values and chunk borders change nothing."""
+    import datetime as dt
+
+    import numpy as np
+
+    values = [None if i % 5 == 0 or 20 < i < 26 else 1e6 + i * i % 7 for i in range(40)]
+    rows = [(1, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), v, 0) for i, v in enumerate(values)]
+    tl = spark.createDataFrame(rows, "machineID long, datetime timestamp_ntz, volt double, failure_event int")
+    for chunk in (4, 9, 100):
+        found = feat.rolling_sensor_stats(tl, 4, sensors=("volt",), layout=SeriesLayout(chunk_rows=chunk))
+        assert "var_pop" not in found._jdf.queryExecution().toString()
+        for i, r in enumerate(found.orderBy("datetime").collect()):
+            seen = [v for v in values[max(0, i - 3):i + 1] if v is not None]
+            wanted = [min(seen), max(seen), np.mean(seen), np.std(seen)] if seen else [None, None, None, 0.0]
+            assert [r.volt_min_4h, r.volt_max_4h, r.volt_mean_4h, r.volt_std_4h] == pytest.approx(wanted, abs=1e-6)
