@@ -73,3 +73,22 @@ def test_event_rates_of_bins(spark):
     assert [found["x", k].event_rate for k in (1, 5, 6, 10)] == [0.0, 0.0, 1.0, 1.0]
     only = found["same", 1]
     assert (only.lower, only.upper, only.n, only.event_rate) == (1.5, 1.5, 100, pytest.approx(50 / 99))
+
+
+def test_correlations_for_vif_take_one_pass(spark):
+    """Missing values count as the median; one column here always has the same value."""
+    rng = np.random.default_rng(5)
+    values = pd.DataFrame(rng.normal(1e6, 1.0, (400, 3)), columns=["a", "b", "c"])
+    values["c"] += values["a"]
+    values["same"] = 7.1
+    values.loc[::7, "b"] = np.inf
+    medians = {"a": 0.0, "b": 1e6, "c": 0.0, "same": 0.0}
+    frame = spark.createDataFrame(values)
+    found, jobs = _jobs(spark, "vif", lambda: sel.covariance_matrix(frame, list(values), medians))
+    wanted = values.replace(np.inf, 1e6).corr().fillna(0.0).to_numpy(copy=True)
+    wanted[3, 3] = 1.0
+    assert found == pytest.approx(wanted, abs=1e-9)
+    assert jobs == 1
+    stats = sel.column_stats(frame, list(values))
+    assert stats["b"]["n_null"] == 58 and stats["a"]["std"] == pytest.approx(values["a"].std(), rel=1e-9)
+    assert stats["same"]["std_pop"] == 0.0 and stats["same"]["mean"] == 7.1
