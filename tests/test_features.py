@@ -96,3 +96,8 @@ def test_sensor_windows_of_a_chunk_are_worked_out_together(spark):
             seen = [v for v in values[max(0, i - 3):i + 1] if v is not None]
             wanted = [min(seen), max(seen), np.mean(seen), np.std(seen)] if seen else [None, None, None, 0.0]
             assert [r.volt_min_4h, r.volt_max_4h, r.volt_mean_4h, r.volt_std_4h] == pytest.approx(wanted, abs=1e-6)
+
+
+def test_numbering_goes_by_a_table_shorter_than_the_readings():
+    """Hourly readings share their time buckets."""
+    assert SeriesLayout().bucket_micros >= DAY_MICROS
