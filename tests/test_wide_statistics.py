@@ -92,3 +92,19 @@ def test_correlations_for_vif_take_one_pass(spark):
     stats = sel.column_stats(frame, list(values))
     assert stats["b"]["n_null"] == 58 and stats["a"]["std"] == pytest.approx(values["a"].std(), rel=1e-9)
     assert stats["same"]["std_pop"] == 0.0 and stats["same"]["mean"] == 7.1
+
+
+def test_known_statistics_save_passes(spark, monkeypatch):
+    values = pd.DataFrame({"a": [1.0, 2.0, 4.0, 8.0, np.inf], "same": [-3.0] * 5, "zeros": [-0.0, 0.0, 0.0, 5.0, 7.0]})
+    frame = spark.createDataFrame(values).withColumn("none", F.lit(None).cast("double"))
+    cols = frame.columns
+    stats = sel.column_stats(frame, cols)
+    medians = sel.fit_medians(frame, cols)
+    assert medians == {"a": 3.0, "same": -3.0, "zeros": 0.0, "none": None}
+    passes, count = [], quantiles._count_cells
+    monkeypatch.setattr(quantiles, "_count_cells", lambda *args: passes.append(args) or count(*args))
+    assert sel.fit_medians(frame, cols, stats) == medians and len(passes) == 1
+    wanted = sel.fit_scaler(frame, cols[:3], medians)
+    found, jobs = _jobs(spark, "scaler", lambda: sel.fit_scaler(frame, cols[:3], medians, stats))
+    assert jobs == 0 and all(found[c] == pytest.approx(wanted[c], rel=1e-12) for c in cols[:3])
+    assert found["same"] == (-3.0, 1.0)

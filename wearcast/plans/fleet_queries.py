@@ -106,7 +106,7 @@ def component_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     train = features.where(F.col("split") == "train")
     selection = select_on(train)
     chosen = selection.selected
-    prep = Preprocessing(chosen, selection.medians, sel.fit_scaler(train, chosen, selection.medians))
+    prep = Preprocessing(chosen, selection.medians, selection.scaler(train, chosen))
     labels = component_labels(features, read_table(spark, data_dir, "failures"))
     rows = stable_store(features.select(*spec.KEY, "split", prep.inputs().alias("features")).join(labels, list(spec.KEY)))
     fit_rows = rows.where(F.col("split") == "train")
