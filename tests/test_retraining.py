@@ -89,3 +89,9 @@ def test_overlap_counts_rows_on_both_sides(spark):
         near = [any(s == "train" and abs(i - j) < window for j, s in enumerate(splits)) for i in (3, 4, 6)] + [False]
         assert backtest.overlap_share(table, window) == sum(near) / 4
     assert backtest.overlap_share(table.where("split = 'train'"), 3) is None
+
+
+def test_random_split_is_drawn_once(spark, tiny):
+    """Training reads the rows many times, so they come from files that hold the drawn split."""
+    rows = training.training_split(spark, tiny, training.TrainingConfig(split="random"))
+    assert rows.inputFiles() and all("random-split" in path for path in rows.inputFiles())
