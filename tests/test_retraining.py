@@ -95,3 +95,11 @@ def test_random_split_is_drawn_once(spark, tiny):
     """Training reads the rows many times, so they come from files that hold the drawn split."""
     rows = training.training_split(spark, tiny, training.TrainingConfig(split="random"))
     assert rows.inputFiles() and all("random-split" in path for path in rows.inputFiles())
+
+
+def test_backtest_stores_no_whole_feature_rows(spark, sf001, monkeypatch):
+    stored, store = [], backtest.stable_store
+    monkeypatch.setattr(backtest, "stable_store", lambda df: stored.append(df.columns) or store(df))
+    features = split_features(spark, sf001).drop("split")
+    assert backtest.period_result(features, *backtest.time_quantiles(features, 10, [8, 9]))[0] > 0
+    assert all(len(columns) < 12 for columns in stored)
