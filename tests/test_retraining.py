@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast import spec
 from wearcast.operators import metrics
-from wearcast.plans import backtest, training
+from wearcast.plans import backtest, model_queries, training
 from wearcast.plans.prepared import LABEL, split_features
 
 
@@ -103,3 +103,12 @@ def test_backtest_stores_no_whole_feature_rows(spark, sf001, monkeypatch):
     features = split_features(spark, sf001).drop("split")
     assert backtest.period_result(features, *backtest.time_quantiles(features, 10, [8, 9]))[0] > 0
     assert all(len(columns) < 12 for columns in stored)
+
+
+def test_cross_validation_stores_only_what_it_fits_on(spark, monkeypatch):
+    stored, store = [], model_queries.rewritten
+    monkeypatch.setattr(model_queries, "rewritten", lambda df, name: stored.append(set(df.columns)) or store(df, name))
+    table = spark.range(60).selectExpr("id AS machineID", "id AS datetime", "double(id % 7) AS x", "1.5 AS unused",
+                                       f"int(id % 3 = 0) AS {LABEL}")
+    model_queries.cross_validate(table, ["x"], (0.1,))
+    assert stored == [{"machineID", "datetime", "x", LABEL, "fold"}]
