@@ -16,7 +16,7 @@ from wearcast.functions import finite_or_null
 from wearcast.operators import explain, features as feat, metrics, quality, sampling, profile
 from wearcast.operators import model as mdl
 from wearcast.operators import selection as sel
-from wearcast.operators.common import stable_store
+from wearcast.operators.common import rewritten, stable_store
 from wearcast.operators.scoring import LinearModel
 from wearcast.operators.timeline import assemble_timeline_compat, collapse_duplicate_keys
 from wearcast.plans.model_queries import Preprocessing, cross_validate, fit_preprocessing
@@ -74,13 +74,13 @@ def tuned_training_run(spark: SparkSession, data_dir: str, ratio: float = 2.0) -
     by three-fold validation, evaluate on the test rows, compare with undersampling, and
     summarise the fitted model's contributions."""
     tl = stable_store(feat_free_timeline(spark, data_dir))
-    frame = stable_store(feat.feature_frame(tl, spec.DEFAULT_WINDOW))
-    split = stable_store(sampling.chronological_split(frame, 0.2))
-    train = stable_store(split.where(F.col("split") == "train"))
+    frame = rewritten(feat.feature_frame(tl, spec.DEFAULT_WINDOW), "collapsed-features")
+    split = sampling.chronological_split(frame, 0.2)
+    train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     s = select_on(train)
     caps = sel.class0_caps(train, s.selected, LABEL, 0.99)
-    wtrain = stable_store(sel.winsorize(train, s.selected, LABEL, caps))
+    wtrain = sel.winsorize(train, s.selected, LABEL, caps)
     parts = [spark.createDataFrame([("winsor_cap", f, "cap", float(caps[f])) for f in s.selected
                                     if caps[f] is not None], REPORT_SCHEMA)]
     for name, rows in (("natural", wtrain), ("undersampled", stable_store(sampling.undersample(wtrain, LABEL, ratio)))):
